@@ -58,8 +58,8 @@ def json_number(v: Column) -> Column:
 
 
 def decimal_text_to_double(text: Column) -> Column:
-    """DOUBLE of text that, trimmed, is a finite decimal number; null otherwise."""
-    t = F.trim(text)
+    """DOUBLE of text that, with surrounding white space removed, is a finite decimal number."""
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 

@@ -60,9 +60,12 @@ def ordered_position(df: DataFrame, order: Sequence[str], position: str = "posit
         cuts = sorted(set(data.approxQuantile(sort_key, probs, relative_error)))
     else:
         cuts = []
-    splits = [float("-inf")] + cuts + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=sort_key, outputCol="_bucket",
-                          handleInvalid="keep").transform(data)
+    if cuts:
+        splits = [float("-inf")] + cuts + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=sort_key, outputCol="_bucket",
+                              handleInvalid="keep").transform(data)
+    else:
+        bucketed = data.withColumn("_bucket", F.lit(0.0))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: accumulate the counts to get each bucket's start.
     starts = counts.withColumn(
