@@ -40,11 +40,10 @@ def validate_elements(df: DataFrame, element: str = "el", required: str = "id")
     """
     el = F.col(element)
     valid = has_key(el, required)
-    kind = F.schema_of_variant(el)
     reason = (
         F.when(valid, F.lit(None).cast("string"))
         .when(el.isNull() | F.is_variant_null(el), F.lit("null element"))
-        .when(~kind.startswith("OBJECT"), F.concat(F.lit("not an object: "), F.lower(F.split(kind, "<")[0])))
+        .when(~F.schema_of_variant(el).startswith("OBJECT"), F.lit("not an object"))
         .otherwise(F.lit(f"object without {required}"))
     )
     return df.withColumn("is_valid", F.coalesce(valid, F.lit(False))).withColumn("reason", reason)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.json import parse_fields, single_line
@@ -90,21 +90,40 @@ def read_json_lines(spark: SparkSession, path: str, fields: tuple[str, ...]) ->
     return spark.read.text(path).select(parse_fields(F.col("value"), fields).alias("json"))
 
 
-# Tab-separated text: every non-null value is quoted and a null is an empty unquoted
-# field, so nulls, empty text and the text "None" stay distinct; quotes inside values
-# are doubled and values may hold tabs and line breaks.
-_TSV_WRITE = {"sep": "\t", "header": "false", "quoteAll": "true", "quote": '"', "escape": '"',
-              "nullValue": "", "emptyValue": '""'}
-_TSV_READ = {"sep": "\t", "header": "false", "quote": '"', "escape": '"', "multiLine": "true",
-             "nullValue": "", "emptyValue": "", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false"}
+# Tab-separated text in the text format of database bulk loads: fields are separated by
+# a tab, a null is written as \N, and a backslash, tab, line feed or carriage return
+# inside a value is written as \\, \t, \n or \r. Every record is one line, and nulls,
+# empty text and the text "None" stay distinct.
+_NULL = "\\N"
+
+
+def _escape(c: Column) -> Column:
+    s = c.cast("string")
+    for raw, esc in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        s = F.replace(s, F.lit(raw), F.lit(esc))
+    return F.when(c.isNull(), F.lit(_NULL)).otherwise(s)
+
+
+def _unescape(c: Column) -> Column:
+    # Escaped backslashes first split the text; what remains are the t/n/r escapes.
+    def piece(p: Column) -> Column:
+        for raw, esc in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            p = F.replace(p, F.lit(esc), F.lit(raw))
+        return p
+
+    parts = F.transform(F.split(c, r"\\\\"), piece)
+    return F.when(c == F.lit(_NULL), F.lit(None)).otherwise(F.array_join(parts, "\\"))
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Write tab-separated lines without a header."""
-    df.write.mode("errorifexists").options(**_TSV_WRITE).csv(path)
+    """Write every row as one tab-separated line without a header."""
+    line = F.concat_ws("\t", *[_escape(F.col(c)) for c in df.columns])
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read tab-separated lines written by :func:`write_tsv` with a fixed schema."""
-    return spark.read.schema(schema).options(**_TSV_READ).csv(path)
+    """Read lines written by :func:`write_tsv` with a fixed schema (``name TYPE, ...``)."""
+    fields = [f.strip().split() for f in schema.split(",")]
+    parts = F.split(F.col("value"), "\t")
+    cols = [_unescape(parts[i]).cast(t).alias(n) for i, (n, t) in enumerate(fields)]
+    return spark.read.text(path).select(*cols)
