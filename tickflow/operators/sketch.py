@@ -118,4 +118,4 @@ def fm_distinct(df: DataFrame, key: str = "coin_id", by: tuple[str, ...] = ()) -
     rows = df.where(F.col(key).isNotNull()).select(*by, tz.alias("_tz"))
     agg = rows.groupBy(*by).agg(F.coalesce(F.max("_tz"), F.lit(0)).alias("max_zeros"))
     return agg.select(*by, F.col("max_zeros").cast("int"),
-                      F.shiftleft(F.lit(1).cast("bigint"), F.col("max_zeros")).alias("estimate"))
+                      F.expr("shiftleft(CAST(1 AS BIGINT), max_zeros)").alias("estimate"))
