@@ -35,6 +35,15 @@ def read_mapper_input(spark: SparkSession, path: str) -> DataFrame:
                        J.json_number(F.col("json.market_cap")).alias("market_cap"))
 
 
+MAPPER_JSON_LINES_SQL = """
+WITH m AS (SELECT CAST(decode(value) AS JSON) AS j FROM messages)
+SELECT json_extract_string(j, '$.name') AS name,
+       CASE WHEN json_type(j, '$.market_cap') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+            THEN CAST(json_extract_string(j, '$.market_cap') AS DOUBLE) END AS market_cap
+FROM m
+"""
+
+
 def mapper_json_lines(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Message values written as JSON lines and read back into ``name`` and numeric ``market_cap``."""
     path = fresh_dir(spark, "mapper-input")
