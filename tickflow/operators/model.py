@@ -14,6 +14,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.session import ensure_checkpoint_dir
+
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Add the feature vector column the ML estimators read."""
@@ -22,21 +24,19 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_cap", num_trees: int = 100,
                max_depth: int = 10, max_bins: int = 32, seed: int = 42) -> RandomForestRegressionModel:
-    """Fit a regression forest of ``num_trees`` trees on ``train``."""
+    """Fit a regression forest of ``num_trees`` trees on ``train``.
+
+    Node ids are cached between levels (with periodic checkpoints to the shared folder),
+    and a larger aggregation budget lets each pass over the data split more nodes.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                               featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True)
+                               featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
+                               maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return rf.fit(assemble(train.select(*features, label), features))
 
 
-def predict(model: RandomForestRegressionModel, df: DataFrame, features: Sequence[str],
-            out: str = "prediction") -> DataFrame:
-    """Add the model's prediction; the feature vector is dropped again."""
-    scored = model.setPredictionCol(out).transform(assemble(df, features, "_features_vec").withColumnRenamed(
-        "_features_vec", model.getFeaturesCol()))
-    return scored.drop(model.getFeaturesCol())
-
-
 def split_thresholds(spark, model_path: str, n_features: int) -> list[list[float]]:
     """Sorted distinct split thresholds per feature of a saved tree-ensemble model.
 
