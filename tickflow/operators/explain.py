@@ -33,10 +33,12 @@ MAX_FEATURES = 4
 
 def cell_index(x: Column, thresholds: list[float]) -> Column:
     """Index of the grid cell of ``x``: the number of thresholds below it (``x <= t`` goes left)."""
-    if not thresholds:
-        return F.lit(0)
-    ts = F.array(*[F.lit(float(t)) for t in thresholds])
-    return F.size(F.filter(ts, lambda t: t < x)).cast("int")
+    # A sum of comparisons (at most max_bins - 1 of them) stays a plain, code-generated
+    # expression that the optimizer can move across joins.
+    total = F.lit(0)
+    for t in thresholds:
+        total = total + (x > F.lit(float(t))).cast("int")
+    return total.cast("int")
 
 
 def _representative(thresholds: list[float]) -> list[float]:
