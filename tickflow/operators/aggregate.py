@@ -34,12 +34,11 @@ def record_counts(df: DataFrame, by: Sequence[str] = (), name: str = "n_records"
 def with_share(counts: DataFrame, count_col: str, share: str = "share") -> DataFrame:
     """Add each group's share of the overall count.
 
-    The overall count is a one-row aggregate joined to every group by broadcast, which
-    avoids an unpartitioned window.
+    The overall count is a scalar subquery, computed once and handed to every task,
+    which avoids an unpartitioned window.
     """
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .withColumn(share, F.col(count_col) / F.col("_total")).drop("_total"))
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(share, F.col(count_col) / total)
 
 
 def fill_days(counts: DataFrame, day: str = "day", zero_cols: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Distribution summaries and chart tables.
 
 Each chart of the dashboard becomes the table of numbers it plots. Global statistics
-(minimum, maximum, standard deviation) are one-row aggregates joined to the rows by
-broadcast; densities explode a fixed grid per value and sum per grid point, so the
+(minimum, maximum, standard deviation) are scalar subqueries, computed once in one
+merged aggregate and handed to every task; densities explode a fixed grid per value and sum per grid point, so the
 partial aggregate before the shuffle holds one row per grid point per task.
 """
 
@@ -31,9 +31,7 @@ def max_normalize(df: DataFrame, cols: dict[str, str], keep: Sequence[str] = ())
 
     ``cols`` maps input columns to output names.
     """
-    maxima = df.agg(*[F.max(c).alias(f"_max_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(maxima))
-    return joined.select(*keep, *[F.try_divide(F.col(c), F.col(f"_max_{c}")).alias(o) for c, o in cols.items()])
+    return df.select(*keep, *[F.try_divide(F.col(c), df.agg(F.max(c)).scalar()).alias(o) for c, o in cols.items()])
 
 
 def row_shares(df: DataFrame, cols: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -52,14 +50,15 @@ def histogram(df: DataFrame, col: str = "market_cap", bins: int = 20) -> DataFra
     """
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     raw = vals.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    rng = raw.where(F.col("_n") > 0).select(
+    rng = raw.select(
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"))
-    binned = vals.crossJoin(F.broadcast(rng)).select(
-        F.least(F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))),
-                F.lit(bins - 1)).cast("int").alias("bin"))
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
+        "_n")
+    lo, hi, n = rng.select("lo").scalar(), rng.select("hi").scalar(), rng.select("_n").scalar()
+    binned = vals.select(F.least(F.floor((F.col("v") - lo) * bins / (hi - lo)), F.lit(bins - 1)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    edges = rng.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    edges = (df.sparkSession.range(bins).where(n > 0)
+             .select(F.col("id").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi")))
     w = (F.col("hi") - F.col("lo")) / bins
     return (edges.join(counts, on="bin", how="left")
             .select("bin", (F.col("lo") + F.col("bin") * w).alias("lo_edge"),
@@ -67,15 +66,6 @@ def histogram(df: DataFrame, col: str = "market_cap", bins: int = 20) -> DataFra
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
-def _exact_std(vals: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Two-pass sample standard deviation over the distinct values: numerically stable.
-    m = vals.groupBy(*by).agg((F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("_mean"))
-    j = vals.join(m, on=list(by)) if by else vals.crossJoin(F.broadcast(m))
-    return j.groupBy(*by).agg(
-        F.sum("c").alias("n"), F.min("v").alias("_min"), F.max("v").alias("_max"),
-        F.sqrt(F.sum(F.col("c") * F.pow(F.col("v") - F.col("_mean"), 2)) / (F.sum("c") - 1)).alias("s"))
-
-
 def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density on a grid, with Scott's bandwidth ``h = s * n^(-1/5)``.
 
@@ -83,13 +73,20 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: f
     counted once with their multiplicity before the grid is exploded. Groups with fewer
     than two values or no spread give no rows. Returns ``by..., i, x, density``.
     """
-    vals = (df.where(F.col(col).isNotNull() & ~F.isnan(col))
-            .groupBy(*by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    stats = _exact_std(vals, by).where((F.col("n") >= 2) & (F.col("s") > 0))
+    rows = df.where(F.col(col).isNotNull() & ~F.isnan(col)).select(*by, F.col(col).alias("v"))
+    vals = rows.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
+    # Spark's stddev_samp merges central moments, which stays accurate for large values.
+    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("_min"),
+                                  F.max("v").alias("_max"), F.stddev_samp("v").alias("s"))
+    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("h", h).select(
         *by, "n", "h", (F.col("_min") - cut * F.col("h")).alias("lo"), (F.col("_max") + cut * F.col("h")).alias("hi"))
-    joined = vals.join(stats, on=list(by)) if by else vals.crossJoin(F.broadcast(stats))
+    if by:
+        joined = vals.join(stats, on=list(by))
+    else:
+        joined = vals.select("v", "c", *[stats.select(c).scalar().alias(c) for c in ("n", "h", "lo", "hi")])
+        joined = joined.where(F.col("n").isNotNull())
     pts = joined.select(*by, "v", "c", "n", "h", "lo", "hi",
                         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i"))
     x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (grid - 1)
@@ -153,8 +150,9 @@ def radar_profile(df: DataFrame, metrics: Sequence[str], by: str = "market_cap",
 
     top = top_k(df, by=by, k=k, tie=tie, rank="rank")
     m = len(metrics)
-    maxima = top.agg(*[F.max(c).alias(f"_max_{i}") for i, c in enumerate(metrics)])
-    scaled = top.crossJoin(F.broadcast(maxima)).select(
+    # The maxima are taken over the k rows left after the top-k, with a window over them.
+    everything = Window.partitionBy()
+    scaled = top.select("*", *[F.max(c).over(everything).alias(f"_max_{i}") for i, c in enumerate(metrics)]).select(
         "rank", *keep,
         F.array(*[F.struct(F.lit(c).alias("metric"), F.try_divide(F.col(c), F.col(f"_max_{i}")).alias("value"))
                   for i, c in enumerate(metrics)]).alias("_vals"))

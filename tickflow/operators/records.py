@@ -60,24 +60,30 @@ def decode_utf8(col: Column) -> Column:
     return F.validate_utf8(col.cast("string"))
 
 
+def text_fields(fields) -> str:
+    """DDL of a struct of STRING fields: a JSON string gives its content, other values their JSON text."""
+    return ", ".join(f"`{f}` STRING" for f in fields)
+
+
 def decode_ticks(messages: DataFrame, failfast: bool = True, exact_numbers: bool = True) -> DataFrame:
-    """Decode topic messages into the tick fields the analyses read.
+    """Decode topic messages into the tick fields the analyses read, as text.
 
-    Keeps ``topic, partition, offset, timestamp``, the key as text, a struct ``json`` of
-    VARIANT tick fields and the value text ``record``. With ``failfast`` a value that is
-    not valid UTF-8 JSON fails the job. ``id``/``name`` and the four metrics are added as
-    text: a JSON string's content, a number's text as written (``exact_numbers``), null
-    for JSON null or a missing field.
+    Keeps ``topic, partition, offset, timestamp``, the key as text and the value text
+    ``record``, and adds ``id``, ``name`` and the four metrics: a JSON string's content, a
+    number's text (as written in the source with ``exact_numbers``), null for JSON null
+    or a missing field. With ``failfast`` a value that is not valid UTF-8 JSON fails the
+    job.
     """
     record = decode_utf8(F.col("value")) if failfast else F.col("value").cast("string")
+    mode = {"mode": "FAILFAST"} if failfast else {"mode": "PERMISSIVE"}
     df = messages.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
         record.alias("record"),
-    ).withColumn("json", J.parse_fields(F.col("record"), J.TICK_FIELDS, failfast=failfast))
-    cols = [F.col(c) for c in ("topic", "partition", "offset", "timestamp", "key", "record", "json")]
+    ).withColumn("_t", F.from_json(F.col("record"), text_fields(J.TICK_FIELDS), mode))
+    cols = [F.col(c) for c in ("topic", "partition", "offset", "timestamp", "key", "record")]
     for f in J.TICK_FIELDS:
-        text = J.variant_text(F.col("json")[f])
+        text = F.col("_t")[f]
         if exact_numbers and f in J.METRICS:
             text = J.exact_number_text(F.col("record"), f, text)
         cols.append(text.alias(f))
@@ -86,15 +92,14 @@ def decode_ticks(messages: DataFrame, failfast: bool = True, exact_numbers: bool
 
 def clean_metrics(ticks: DataFrame, label: str = "name", metrics: Sequence[str] = J.METRICS,
                   keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """Dashboard cleaning of decoded ticks.
+    """Dashboard cleaning of decoded ticks (text fields, as :func:`decode_ticks` gives them).
 
     Keeps rows whose ``label`` is present and not null and whose metrics are all
-    numeric (a JSON number, or a string that trimmed is a finite decimal number), and
-    returns the metrics as DOUBLE. ``ticks`` must carry the VARIANT struct ``json``.
+    numeric - a JSON number, or a string that without surrounding white space is a
+    finite decimal number; a number's text always passes that rule - and returns the
+    metrics as DOUBLE.
     """
-    vals = {m: J.numeric(F.col("json")[m]) for m in metrics}
-    name = J.variant_text(F.col("json")[label])
-    out = ticks.select(*keep, name.alias(label), *[v.alias(m) for m, v in vals.items()])
+    out = ticks.select(*keep, F.col(label), *[J.decimal_text_to_double(F.col(m)).alias(m) for m in metrics])
     cond = F.col(label).isNotNull()
     for m in metrics:
         cond = cond & F.col(m).isNotNull()

@@ -92,30 +92,47 @@ def forest_holdout_error(spark: SparkSession, data_dir: str, spec: ForestSpec =
     """Test RMSE and R^2 of the forest beside the RMSE of predicting the mean train label."""
     split, _ = _load(spark, fit(spark, data_dir, spec))
     label = spec.label
-    train_mean = split.where("split = 'train'").agg(F.count(F.lit(1)).alias("n_train"),
-                                                     F.avg(label).alias("_mean_train"))
+    train = split.where("split = 'train'")
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    mean_train = train.agg(F.avg(label)).scalar()
     pred = _test_predictions(spark, data_dir, spec)
-    test_mean = pred.agg(F.avg(label).alias("_mean_test"))
-    scored = pred.crossJoin(F.broadcast(train_mean)).crossJoin(F.broadcast(test_mean))
-    err = scored.agg(
-        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(label), 2))).alias("rmse"),
-        (F.lit(1.0) - F.sum(F.pow(F.col("prediction") - F.col(label), 2))
-         / F.sum(F.pow(F.col(label) - F.col("_mean_test"), 2))).alias("r2"),
-        F.sqrt(F.avg(F.pow(F.col("_mean_train") - F.col(label), 2))).alias("baseline_rmse"))
-    return err.select(F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"), "rmse", "r2", "baseline_rmse")
+    mean_test = pred.agg(F.avg(label)).scalar()
+    # The scalar means enter as projected columns; aggregates then run over plain columns.
+    terms = pred.select(F.pow(F.col("prediction") - F.col(label), 2).alias("_sq"),
+                        F.pow(F.col(label) - mean_test, 2).alias("_dev"),
+                        F.pow(mean_train - F.col(label), 2).alias("_base"))
+    err = terms.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg("_sq")).alias("rmse"),
+        (F.lit(1.0) - F.sum("_sq") / F.sum("_dev")).alias("r2"),
+        F.sqrt(F.avg("_base")).alias("baseline_rmse"))
+    return err.select(n_train.cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"), "rmse", "r2",
+                      "baseline_rmse")
+
+
+SHAP_SCHEMA = "quote_id BIGINT, feature STRING, value DOUBLE, phi DOUBLE, base DOUBLE, prediction DOUBLE"
+
+
+def _explained(spark: SparkSession, data_dir: str, spec: ForestSpec) -> str:
+    """Compute the Shapley table of the test rows once per fitted model and write it beside the model."""
+    fitted = fit(spark, data_dir, spec)
+    path = fitted.model_path.rsplit("/", 1)[0] + "/shapley"
+    key = (spark.sparkContext.applicationId, data_dir, spec, "shapley")
+    if key not in _FITTED:
+        split, forest = _load(spark, fitted)
+        thresholds = model.split_thresholds(spark, fitted.model_path, len(spec.features))
+        background = sample.reservoir_sample(split.where("split = 'train'"), k=spec.background,
+                                             row_key="quote_id", seed=f"background:{spec.seed}")
+        shap = explain.shapley_values(spark, forest, split.where("split = 'test'"), background, spec.features,
+                                      thresholds, key="quote_id")
+        shap.write.parquet(path)
+        _FITTED[key] = fitted
+    return path
 
 
 def shapley_values_test_rows(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> DataFrame:
     """Exact interventional Shapley values of every test prediction, against 100 random train rows."""
-    fitted = fit(spark, data_dir, spec)
-    split, forest = _load(spark, fitted)
-    thresholds = model.split_thresholds(spark, fitted.model_path, len(spec.features))
-    train = split.where("split = 'train'")
-    background = sample.reservoir_sample(train, k=spec.background, row_key="quote_id",
-                                         seed=f"background:{spec.seed}")
-    return explain.shapley_values(spark, forest, split.where("split = 'test'"), background, spec.features,
-                                  thresholds, key="quote_id")
+    return spark.read.schema(SHAP_SCHEMA).parquet(_explained(spark, data_dir, spec))
 
 
 def shap_feature_importance(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> DataFrame:
@@ -123,25 +140,25 @@ def shap_feature_importance(spark: SparkSession, data_dir: str, spec: ForestSpec
     return explain.shap_importance(shapley_values_test_rows(spark, data_dir, spec))
 
 
+def _first_walk(shap: DataFrame) -> DataFrame:
+    first = shap.agg(F.min("quote_id")).scalar()
+    return explain.explain_rows(shap.where(F.col("quote_id") == first))
+
+
 def explain_first_test_row(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> DataFrame:
     """Force-plot table of the test row with the smallest quote_id."""
-    shap = shapley_values_test_rows(spark, data_dir, spec)
-    first = shap.agg(F.min("quote_id").alias("quote_id"))
-    return explain.explain_rows(shap.join(F.broadcast(first), on="quote_id"))
+    return _first_walk(shapley_values_test_rows(spark, data_dir, spec))
 
 
 def explain_market_cap_model(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> DataFrame:
-    """The whole explain job in one run: metrics, importance and the first row's walk.
+    """The whole explain job in one run: importance, the first row's walk and hold-out metrics.
 
-    Returns one row per feature: its importance rank and mean |phi|, the first test
-    row's walk step for it, and the model's hold-out metrics.
+    One row per feature: its importance rank and mean |phi|, the first test row's walk
+    step for it, and the model's hold-out metrics.
     """
     shap = shapley_values_test_rows(spark, data_dir, spec)
     imp = explain.shap_importance(shap)
-    first = shap.agg(F.min("quote_id").alias("quote_id"))
-    walk = explain.explain_rows(shap.join(F.broadcast(first), on="quote_id"))
+    walk = _first_walk(shap).select("feature", "quote_id", "step", "phi", "start", "end", "base", "prediction")
     metrics = forest_holdout_error(spark, data_dir, spec)
-    return (imp.join(walk.select("feature", "quote_id", "step", "phi", "start", "end", "base", "prediction"),
-                     on="feature")
-            .crossJoin(F.broadcast(metrics))
-            .orderBy("rank"))
+    cols = [metrics.select(c).scalar().alias(c) for c in metrics.columns]
+    return imp.join(walk, on="feature").select("*", *cols).orderBy("rank")

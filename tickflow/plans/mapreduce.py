@@ -30,9 +30,8 @@ def write_values_as_json_lines(spark: SparkSession, data_dir: str, path: str, to
 
 def read_mapper_input(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines to the mapper's fields: ``name`` text and ``market_cap`` when a JSON number."""
-    rows = files.read_json_lines(spark, path, ("name", "market_cap"))
-    return rows.select(J.variant_text(F.col("json.name")).alias("name"),
-                       J.json_number(F.col("json.market_cap")).alias("market_cap"))
+    rows = spark.read.text(path).select(F.from_json("value", "name STRING, market_cap VARIANT").alias("json"))
+    return rows.select(F.col("json.name").alias("name"), J.json_number(F.col("json.market_cap")).alias("market_cap"))
 
 
 MAPPER_JSON_LINES_SQL = """
@@ -53,10 +52,10 @@ def mapper_json_lines(spark: SparkSession, data_dir: str, topic: Topic | None =
 
 def map_pairs(lines: DataFrame) -> DataFrame:
     """Mapper: one ``(name, market_cap)`` text pair per JSON line, as the values were written."""
-    js = J.parse_fields(F.col("value"), ("name", "market_cap"))
+    js = F.from_json(F.col("value"), "name STRING, market_cap STRING")
     return lines.select(F.col("value"), js.alias("j")).select(
-        J.variant_text(F.col("j.name")).alias("name"),
-        J.exact_number_text(F.col("value"), "market_cap", J.variant_text(F.col("j.market_cap"))).alias("market_cap"))
+        F.col("j.name").alias("name"),
+        J.exact_number_text(F.col("value"), "market_cap", F.col("j.market_cap")).alias("market_cap"))
 
 
 def mapper_tsv_pairs(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:

@@ -137,8 +137,8 @@ SELECT n_distinct, CAST(mz AS INTEGER) AS max_zeros, CAST(POW(2, mz) AS BIGINT)
 def fm_vs_exact_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Flajolet-Martin estimate beside the exact number of distinct coin ids."""
     q = quotes(spark, data_dir)
-    exact = q.agg(F.countDistinct("coin_id").alias("n_distinct"))
+    n_distinct = q.agg(F.countDistinct("coin_id")).scalar()
     fm = sketch.fm_distinct(q, key="coin_id")
-    return exact.crossJoin(fm).select(
-        "n_distinct", "max_zeros", "estimate",
+    return fm.select(
+        n_distinct.alias("n_distinct"), "max_zeros", "estimate",
         F.when(F.col("n_distinct") > 0, F.col("estimate") / F.col("n_distinct")).alias("ratio"))
