@@ -19,9 +19,10 @@ TICK_FIELDS = ("id", "name", "current_price", "market_cap", "total_volume", "pri
 # The four metrics of the dashboard and the regression.
 METRICS = ("current_price", "market_cap", "total_volume", "price_change_24h")
 
-# Finite decimal text: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. "NaN", "1d", "n/a" and "" do not match.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Finite decimal text with optional surrounding white space: optional sign, digits with
+# an optional fraction (or a bare fraction), optional exponent. "NaN", "1d", "n/a" and ""
+# do not match.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -59,9 +60,10 @@ def json_number(v: Column) -> Column:
 
 def decimal_text_to_double(text: Column) -> Column:
     """DOUBLE of text that, with surrounding white space removed, is a finite decimal number."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    # The cast itself ignores surrounding white space; an exponent too large gives
+    # infinity, which is not finite. The pattern already excludes NaN.
+    d = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def numeric(v: Column) -> Column:
