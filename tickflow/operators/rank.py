@@ -40,7 +40,7 @@ def ranked_page(df: DataFrame, snapshot: Sequence[str], by: str = "market_cap",
 
 
 def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position",
-                     rows_per_bucket: int = 1_000_000, relative_error: float = 0.001) -> DataFrame:
+                     rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add the 1-based position of each row in the global order of ``order`` (no gaps).
 
     The first order column (numeric or timestamp) is cut into buckets at approximate
@@ -56,8 +56,9 @@ def ordered_position(df: DataFrame, order: Sequence[str], position: str = "posit
     n = data.count()
     n_buckets = max(1, -(-n // rows_per_bucket))
     if n_buckets > 1:
+        # Any increasing cuts give the right positions; the error only bounds bucket sizes.
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(data.approxQuantile(sort_key, probs, relative_error)))
+        cuts = sorted(set(data.approxQuantile(sort_key, probs, min(0.001, 0.1 / n_buckets))))
     else:
         cuts = []
     if cuts:

@@ -10,7 +10,9 @@ The ``*_SQL`` constants state the same tables in DuckDB SQL over a ``messages``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import profile, rank, records
@@ -260,21 +262,27 @@ CHARTS = {
 }
 
 
+def _write_chart(spark: SparkSession, name: str, clean: DataFrame, path: str) -> tuple[str, str, int]:
+    obs = Observation(name)
+    job = CHARTS[name](spark, "", clean=clean)
+    job.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return name, path, int(obs.get["n"])
+
+
 def dashboard_chart_tables(spark: SparkSession, data_dir: str, topic: Topic | None = None,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """The dashboard job: drain and clean once, then write the table behind every chart.
 
     The clean rows are written once as a Parquet table in the output folder and every
     chart reads that table, so the topic is drained and parsed a single time and a lost
-    executor never forces a re-parse. Returns one row per chart: its name, the folder
-    written and its row count.
+    executor never forces a re-parse. Charts are written by ``parallel`` concurrent jobs
+    and their row counts are observed during the writes. Returns one row per chart: its
+    name, the folder written and its row count.
     """
     out = out_dir or fresh_dir(spark, "dashboard")
     clean_path = f"{out}/clean"
     clean_ticks(spark, data_dir, topic).write.mode("errorifexists").parquet(clean_path)
-    rows = []
-    for name, job in CHARTS.items():
-        path = f"{out}/{name}"
-        job(spark, data_dir, clean=spark.read.parquet(clean_path)).write.mode("errorifexists").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+    clean = spark.read.parquet(clean_path)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(lambda n: _write_chart(spark, n, clean, f"{out}/{n}"), CHARTS))
     return spark.createDataFrame(rows, "chart STRING, path STRING, n_rows BIGINT")
