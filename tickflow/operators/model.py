@@ -27,9 +27,15 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_c
     """Fit a regression forest of ``num_trees`` trees on ``train``.
 
     Node ids are cached between levels (with periodic checkpoints to the shared folder),
-    and a larger aggregation budget lets each pass over the data split more nodes.
+    and a larger aggregation budget lets each pass over the data split more nodes. Input
+    with fewer partitions than the cluster has cores is spread out first by a hash of the
+    features, which keeps the model reproducible.
     """
-    ensure_checkpoint_dir(train.sparkSession)
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    cores = spark.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores, *features)
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
