@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import json as J
 from tickflow.operators import records
+from tickflow.plans.consumer import drained
 from tickflow.sources.tables import read_table
+from tickflow.sources.topic import Topic
 
 _METRICS = ("current_price", "market_cap", "total_volume", "price_change_24h")
 
@@ -102,3 +104,33 @@ def live_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = archive_objects(spark, data_dir).groupBy("object_key").agg(
         F.max_by("content", "uploaded_at").alias("content"))
     return explode_contents(latest, keep=("object_key",), metrics=("market_cap",))
+
+
+ARCHIVE_TOPIC_RECONCILIATION_SQL = """
+WITH t AS (SELECT json_extract_string(CAST(decode(value) AS JSON), '$.id') AS id, COUNT(*) AS n_topic
+           FROM messages GROUP BY 1),
+e AS (""" + LIVE_ARCHIVE_TICKS_SQL + """),
+a AS (SELECT id, COUNT(*) AS n_archive FROM e GROUP BY id)
+SELECT COALESCE(t.id, a.id) AS id, COALESCE(n_topic, 0) AS n_topic, COALESCE(n_archive, 0) AS n_archive,
+       COALESCE(n_archive, 0) - COALESCE(n_topic, 0) AS difference
+FROM t FULL OUTER JOIN a ON t.id = a.id
+WHERE COALESCE(t.id, a.id) IS NOT NULL
+"""
+
+
+def archive_topic_reconciliation(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Per coin id: records on the topic against ticks in the live archive.
+
+    A negative ``difference`` means records the archive lost; a positive one, records it
+    holds more often than the topic (re-deliveries inside uploads). Both sides are
+    aggregated to one row per id before the full outer join.
+    """
+    ids = F.from_json(F.col("value").cast("string"), "id STRING")["id"]
+    on_topic = (drained(spark, data_dir, topic).select(ids.alias("id"))
+                .groupBy("id").agg(F.count(F.lit(1)).alias("n_topic")))
+    in_archive = live_archive_ticks(spark, data_dir).groupBy("id").agg(F.count(F.lit(1)).alias("n_archive"))
+    joined = on_topic.join(in_archive, on="id", how="full").where(F.col("id").isNotNull())
+    n_topic = F.coalesce(F.col("n_topic"), F.lit(0))
+    n_archive = F.coalesce(F.col("n_archive"), F.lit(0))
+    return joined.select("id", n_topic.alias("n_topic"), n_archive.alias("n_archive"),
+                         (n_archive - n_topic).alias("difference"))

@@ -136,6 +136,28 @@ def daily_top10_coins(spark: SparkSession, data_dir: str, per_page: int = 10) ->
     return page.select("day", "rank", "coin_id", "market_cap")
 
 
+LATEST_QUOTE_PER_COIN_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY coin_id ORDER BY polled_at DESC, quote_id DESC) AS rn
+           FROM quotes WHERE coin_id IS NOT NULL)
+SELECT coin_id, quote_id, polled_at, name, current_price, market_cap, total_volume, price_change_24h
+FROM r WHERE rn = 1
+"""
+
+LATEST_COLUMNS = ("quote_id", "polled_at", "name", "current_price", "market_cap", "total_volume", "price_change_24h")
+
+
+def latest_quote_per_coin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every coin: its tick with the latest poll time (ties: the later arrival).
+
+    One ``max_by`` per coin keeps a single candidate row per coin in each task's partial
+    aggregate, so a hot coin costs no more shuffle than a cold one.
+    """
+    q = quotes(spark, data_dir).where(F.col("coin_id").isNotNull())
+    latest = q.groupBy("coin_id").agg(
+        F.max_by(F.struct(*LATEST_COLUMNS), F.struct("polled_at", "quote_id")).alias("_t"))
+    return latest.select("coin_id", *[F.col(f"_t.{c}").alias(c) for c in LATEST_COLUMNS])
+
+
 # --- row selections ---------------------------------------------------------------------
 
 COMPLETE_LSH_FEATURES_SQL = """
