@@ -333,3 +333,39 @@ def test_json_versions_keep_nulls_and_skip_empty(spark, scratch):
     assert files.current_version(spark, root).endswith(first.split("/")[-1])
     back = files.read_json_version(spark, root, "a long, b double, c string").collect()
     assert [tuple(r) for r in back] == [(1, None, "x")]
+
+
+def test_read_json_arrays_of_indented_files(spark, scratch):
+    import json
+    import os
+
+    os.makedirs(f"{scratch}/arch")
+    ticks = [[{"id": "a", "name": "A", "market_cap": 5}, {"id": "b", "name": None, "market_cap": 1.5}],
+             [{"id": "a", "name": "A", "market_cap": 7, "extra": {"x": 1}}]]
+    for i, arr in enumerate(ticks):
+        with open(f"{scratch}/arch/upload-{i}.json", "w") as fh:
+            json.dump(arr, fh, indent=2)
+    rows = files.read_json_arrays(spark, f"{scratch}/arch", "id STRING, name STRING, market_cap DOUBLE").collect()
+    assert sorted((r.id, r.name, r.market_cap) for r in rows) == [("a", "A", 5.0), ("a", "A", 7.0), ("b", None, 1.5)]
+
+
+def test_read_json_lines_keeps_json_types(spark, scratch):
+    lines = spark.createDataFrame([('{"name": "A", "market_cap": 5}',), ('{"name": "B", "market_cap": "5"}',),
+                                   ('{"market_cap": null}',)], "value string")
+    files.write_json_lines(lines, "value", f"{scratch}/lines")
+    rows = files.read_json_lines(spark, f"{scratch}/lines", "name STRING, market_cap VARIANT")
+    got = sorted(((r.name, r.n) for r in rows.select("name", J.json_number(F.col("market_cap")).alias("n")).collect()),
+                 key=str)
+    assert got == [("A", 5.0), ("B", None), (None, None)]
+
+
+def test_topic_files_round_trip(spark, scratch):
+    from tickflow.sources.topic import Topic, as_messages, read_topic, write_topic
+
+    topic = Topic(format="parquet", path=f"{scratch}/topic")
+    df = spark.createDataFrame([("a", '{"id":"a"}'), ("b", '{"id":"b"}'), ("a", '{"id":"a","v":2}')], "k string, v string")
+    write_topic(as_messages(df, F.col("k"), F.col("v")), topic)
+    back = read_topic(spark, topic).collect()
+    assert sorted((r.key.decode(), r.value.decode()) for r in back) == sorted(map(tuple, df.collect()))
+    parts = {r.key: r.partition for r in back}
+    assert all(0 <= p < topic.partitions for p in parts.values())

@@ -30,8 +30,8 @@ def write_values_as_json_lines(spark: SparkSession, data_dir: str, path: str, to
 
 def read_mapper_input(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines to the mapper's fields: ``name`` text and ``market_cap`` when a JSON number."""
-    rows = spark.read.text(path).select(F.from_json("value", "name STRING, market_cap VARIANT").alias("json"))
-    return rows.select(F.col("json.name").alias("name"), J.json_number(F.col("json.market_cap")).alias("market_cap"))
+    rows = files.read_json_lines(spark, path, "name STRING, market_cap VARIANT")
+    return rows.select("name", J.json_number(F.col("market_cap")).alias("market_cap"))
 
 
 MAPPER_JSON_LINES_SQL = """

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.json import parse_fields, single_line
+from tickflow.functions.json import single_line
 
 # Timestamps are written with microseconds and an explicit offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -85,9 +85,13 @@ def write_json_lines(df: DataFrame, text_col: str, path: str) -> None:
     df.select(single_line(F.col(text_col)).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
-    """Read JSON Lines into a struct column ``json`` of VARIANT fields, one row per line."""
-    return spark.read.text(path).select(parse_fields(F.col("value"), fields).alias("json"))
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON Lines with a fixed schema, one row per line.
+
+    Fields typed VARIANT keep their JSON type, so a number stays distinguishable from
+    numeric text; fields typed STRING give a string's content or other values' JSON text.
+    """
+    return spark.read.text(path).select(F.from_json(F.col("value"), schema).alias("_j")).select("_j.*")
 
 
 # Tab-separated text in the text format of database bulk loads: fields are separated by
