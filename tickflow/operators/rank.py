@@ -73,7 +73,8 @@ def ordered_position(df: DataFrame, order: Sequence[str], position: str = "posit
         "_start", F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).fillna(0, subset=["_start"]).drop("_n")
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc() for c in order])
-    return (bucketed.join(F.broadcast(starts), on="_bucket")
+    # One row per bucket: adaptive execution broadcasts it while it is small.
+    return (bucketed.join(starts, on="_bucket")
             .withColumn(position, (F.col("_start") + F.row_number().over(w)).cast("bigint"))
             .drop("_bucket", "_start", sort_key))
 

@@ -31,22 +31,24 @@ def reservoir_sample(df: DataFrame, k: int = 10, row_key: str = "quote_id", seed
     return df.withColumn("_pri", pri).orderBy("_pri", row_key).limit(k).drop("_pri")
 
 
-def split_cut(df: DataFrame, test_count: int, row_key: str, seed: int) -> tuple[int, object] | None:
-    """The ``test_count``-th smallest ``(hash, row_key)`` pair of ``df``.
+def split_cut(df: DataFrame, test_size: float, row_key: str, seed: int) -> tuple[int, object] | None:
+    """The ``ceil(test_size * n)``-th smallest ``(hash, row_key)`` pair of the ``n`` rows of ``df``.
 
     Refines a 1024-way histogram of the 52-bit hash, level by level, inside the bucket
-    holding the cut; only bucket counts reach the driver, and the last bucket is ranked
-    once it holds at most ``_RANK_LIMIT`` rows.
+    holding the cut; only bucket counts reach the driver, the first level's counts also
+    give ``n``, and the last bucket is ranked once it holds at most ``_RANK_LIMIT`` rows.
     """
-    if test_count <= 0:
-        return None
     data = df.select(F.col(row_key), hash_bits52(seed, F.col(row_key)).alias("_h"))
-    lo, shift, need = 0, 52, test_count
+    lo, shift, need = 0, 52, None
     while True:
         shift = max(0, shift - _LEVEL_BITS)
         width = 1 << (shift + _LEVEL_BITS)
         part = data.where((F.col("_h") >= lo) & (F.col("_h") < lo + width))
         counts = part.groupBy(F.shiftright("_h", shift).alias("_b")).count().orderBy("_b").collect()
+        if need is None:
+            need = math.ceil(test_size * sum(r["count"] for r in counts) - 1e-9)
+            if need <= 0:
+                return None
         total = 0
         for row in counts:
             if total + row["count"] >= need:
@@ -73,8 +75,7 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, row_key: str = "quot
     if not exact:
         is_test = (h.cast("double") + 0.5) / F.lit(float(1 << 52)) < F.lit(test_size)
         return df.withColumn(out, F.when(is_test, "test").otherwise("train"))
-    n = df.count()
-    cut = split_cut(df, math.ceil(test_size * n - 1e-9), row_key, seed)
+    cut = split_cut(df, test_size, row_key, seed)
     if cut is None:
         return df.withColumn(out, F.lit("train"))
     ch, ck = cut
