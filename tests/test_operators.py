@@ -208,6 +208,23 @@ def test_group_quartiles_interpolate(spark):
     assert (got["b"].n, got["b"].min, got["b"].q1, got["b"].max) == (1, 3.0, 3.0, 3.0)
 
 
+def test_group_quartiles_split_into_value_ranges(spark):
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randrange(2000))) for _ in range(3000)] + [("cold", float(v)) for v in (4, 1, 1, 9)]
+    df = spark.createDataFrame(rows, "name string, total_volume double")
+    split = {r.name: r for r in profile.group_quartiles(df, rows_per_bucket=50).collect()}
+    whole = {r.name: r for r in profile.group_quartiles(df).collect()}
+    for name in ("hot", "cold"):
+        vals = sorted(v for n, v in rows if n == name)
+        for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            pos = (len(vals) - 1) * p
+            lo = vals[math.floor(pos)]
+            hi = vals[min(math.floor(pos) + 1, len(vals) - 1)]
+            want = lo + (pos - math.floor(pos)) * (hi - lo)
+            assert math.isclose(split[name][q], want) and math.isclose(whole[name][q], want)
+        assert split[name].n == len(vals) and split[name]["min"] == vals[0] and split[name]["max"] == vals[-1]
+
+
 def test_violin_peak_width_is_one(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 2, 5]] + [("b", 1.0)], "name string, total_volume double")
     w = profile.violin_density(df).groupBy("name").agg(F.max("width").alias("w"), F.count("*").alias("n")).collect()

@@ -98,33 +98,48 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: f
     return dens.select(*by, F.col("i").cast("int"), "x", "density")
 
 
-def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume") -> DataFrame:
+def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume",
+                    rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Per group: ``n, min, q1, median, q3, max`` with quantiles interpolated at ``(n-1)p``.
 
-    Equal values are counted once with their multiplicity; a window over each group's
-    sorted distinct values finds the order statistics. The window sorts and streams a
-    group rather than holding it in memory.
+    Equal values are counted once with their multiplicity. A group with more than
+    ``rows_per_bucket`` distinct values is cut into equal-width value ranges (at most
+    1024), so the running counts that locate the order statistics are computed per
+    (group, range) - bounded window partitions, however hot the group - and each range
+    starts from the total of the ranges below it, taken from a small table of range
+    counts.
     """
     vals = (df.where(F.col(col).isNotNull() & ~F.isnan(col))
             .groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(by).orderBy("v")
-    ranked = (vals.withColumn("_cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy(by))))
+    groups = vals.groupBy(by).agg(
+        F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.least(F.lit(1024), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("int").alias("_nb"))
+    width = (F.col("max") - F.col("min")) / F.col("_nb")
+    bucket = F.when(F.col("_nb") > 1, F.least(F.floor((F.col("v") - F.col("min")) / width),
+                                              F.col("_nb") - 1)).otherwise(F.lit(0)).cast("int")
+    placed = vals.join(groups, on=by).select(by, "v", "c", "n", "min", "max", bucket.alias("_b"))
+    sizes = placed.groupBy(by, "_b").agg(F.sum("c").alias("_bn"))
+    # One row per (group, range): the ranges below each one give its starting count.
+    starts = sizes.select(by, "_b", F.coalesce(F.sum("_bn").over(
+        Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    w = Window.partitionBy(by, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(starts, on=[by, "_b"]).withColumn("_cum", F.col("_start") + F.sum("c").over(w))
 
     def order_stat(k):
         # The k-th smallest value (0-based): the first distinct value whose cumulative count passes k.
         return F.min(F.when(F.col("_cum") > k, F.col("v")))
 
-    aggs = [F.first("n").alias("n"), F.min("v").alias("min"), F.max("v").alias("max")]
+    aggs = [F.first("n").alias("n"), F.first("min").alias("min"), F.first("max").alias("max")]
     for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
         pos = (F.col("n") - 1) * p
         aggs.append(order_stat(F.floor(pos)).alias(f"_{name}_lo"))
         aggs.append(order_stat(F.floor(pos) + 1).alias(f"_{name}_hi"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_{name}_f"))
     g = ranked.groupBy(by).agg(*aggs)
     out = [by, F.col("n").cast("bigint"), "min"]
-    for name in ("q1", "median", "q3"):
-        lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
+    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+        pos = (F.col("n") - 1) * p
+        f = pos - F.floor(pos)
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         out.append(F.when(f == 0, lo).otherwise(lo + f * (F.coalesce(hi, lo) - lo)).alias(name))
     out.append("max")
     return g.select(*out)
