@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.model import assemble
+from tickflow.session import ensure_checkpoint_dir
 
 # Coalition tables grow as max_bins^m; beyond this many features use sampling instead.
 MAX_FEATURES = 4
@@ -97,7 +98,10 @@ def shapley_values(spark: SparkSession, model: RandomForestRegressionModel, rows
     m = len(features)
     if m > MAX_FEATURES:
         raise ValueError(f"exact Shapley tables support at most {MAX_FEATURES} features, got {m}")
-    grid = grid_values(spark, model, features, thresholds)
+    # The grid is bounded (at most max_bins^m rows) and feeds every coalition table, so it
+    # is evaluated once and its lineage cut.
+    ensure_checkpoint_dir(spark)
+    grid = grid_values(spark, model, features, thresholds).checkpoint()
     bcells = (background.select(*_cells(background, features, thresholds))
               .groupBy(*[f"_c{i}" for i in range(m)]).agg(F.count(F.lit(1)).alias("_n")))
     base = bcells.join(grid, on=[f"_c{i}" for i in range(m)]).agg(

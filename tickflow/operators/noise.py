@@ -2,9 +2,8 @@
 
 The draw is the inverse CDF of Laplace(0, b) at a seeded hash uniform of the row key,
 ``x - b * sign(u - 1/2) * ln(1 - 2|u - 1/2|)``, so it is reproducible per row and stays
-a plain projection (batch or streaming). This is the reference's mechanism with an
-explicit sensitivity; anyone who knows the seed can remove the noise, so it claims no
-privacy guarantee by itself.
+a plain projection (batch or streaming). The scale is ``sensitivity / epsilon``; anyone
+who knows the seed can remove the noise, so it claims no privacy guarantee by itself.
 """
 
 from __future__ import annotations
