@@ -48,6 +48,25 @@ def persistent_seed(spark: SparkSession, path: str, seed: int | None = None) ->
     return value
 
 
+class Retained:
+    """State folders written by one run of a query, pruned to the newest ``keep``.
+
+    Only folders this object recorded - written by the same run - are ever removed, so
+    a long-running stream does not accumulate one state folder per batch, while earlier
+    runs' folders and everything else stay untouched.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        self.spark, self.keep, self.paths = spark, keep, []
+
+    def add(self, path: str) -> None:
+        self.paths.append(path)
+        while len(self.paths) > self.keep:
+            old = self.paths.pop(0)
+            fs, hpath = _fs(self.spark, old)
+            fs.delete(hpath, True)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:020d}-{uuid.uuid4().hex[:8]}"
 
