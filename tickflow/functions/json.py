@@ -1,7 +1,8 @@
 """JSON column expressions for tick objects.
 
-Tick fields are parsed as VARIANT values, so one pass of the JSON parser keeps each
-field's JSON type: a number stays distinguishable from numeric text, and JSON null from
+Fields are parsed as STRING where only their text matters (a string's content, or the
+JSON text of any other value) - the cheapest parse - and as VARIANT where the JSON type
+matters: a VARIANT keeps a number distinguishable from numeric text, and JSON null from
 a missing field. Everything here is a built-in Spark expression and stays inside
 whole-stage code generation.
 """
