@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import similarity as sim_ops
 from tickflow.plans import consumer, mapreduce, producer, quotes, similarity, sketches, streams
 
 from .conftest import ODD, SF001
@@ -140,3 +141,52 @@ def test_lsh_pairs_are_true_pairs(spark):
     assert all((k, k) in have for k in pts)
     exact = similarity.exact_radius_pairs(spark, SF001).where("distance = 0").collect()
     assert all((r.quote_id_a, r.quote_id_b) in have and (r.quote_id_b, r.quote_id_a) in have for r in exact)
+
+
+def test_dashboard_job_writes_every_chart_table(spark):
+    from tickflow.plans import dashboard
+
+    summary = {r.chart: r for r in dashboard.dashboard_chart_tables(spark, SF001).collect()}
+    assert set(summary) == set(dashboard.CHARTS)
+    for name, job in dashboard.CHARTS.items():
+        written = spark.read.parquet(summary[name].path)
+        direct = job(spark, SF001)
+        assert written.count() == summary[name].n_rows == direct.count()
+        assert written.exceptAll(direct).count() == 0
+
+
+def test_bucket_hashes_are_stable_and_tie_identical_points(spark):
+    a = similarity.lsh_bucket_hashes(spark, SF001, num_tables=3, seed=7)
+    b = similarity.lsh_bucket_hashes(spark, SF001, num_tables=3, seed=7)
+    assert a.exceptAll(b).count() == 0
+    rows = a.collect()
+    assert all(len(r.hashes) == 3 for r in rows)
+    by_point = {}
+    for r in rows:
+        by_point.setdefault((r.market_cap, r.total_volume), set()).add(tuple(r.hashes))
+    assert all(len(h) == 1 for h in by_point.values())
+
+
+def test_scaled_pairs_are_true_scaled_pairs(spark):
+    feats = quotes.complete_lsh_features(spark, SF001)
+    pts = {r.quote_id: (r.market_cap / 1e6, r.total_volume / 1e4) for r in feats.collect()}
+    got = similarity.scaled_similarity_pairs(spark, SF001).collect()
+    exact = sim_ops.radius_pairs(sim_ops.scaled(feats, similarity.FEATURES, similarity.SCALES),
+                                 similarity.FEATURES).collect()
+    want = {(r.quote_id_a, r.quote_id_b) for r in exact}
+    have = {(r.quote_id_a, r.quote_id_b) for r in got}
+    assert have <= want and len(have) == len(got)
+    for r in got:
+        a, b = pts[r.quote_id_a], pts[r.quote_id_b]
+        assert r.quote_id_a < r.quote_id_b and r.distance < 0.5
+        assert r.distance == pytest.approx(math.hypot(a[0] - b[0], a[1] - b[1]), abs=1e-9)
+
+
+def test_explain_summary_ties_its_parts(spark):
+    from tickflow.plans import explain
+
+    rows = explain.explain_market_cap_model(spark, SF001).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3]
+    assert len({r.quote_id for r in rows}) == 1 and rows[0].rmse < rows[0].baseline_rmse
+    walk = sorted(rows, key=lambda r: r.step)
+    assert walk[0].start == walk[0].base and math.isclose(walk[-1].end, walk[-1].prediction, rel_tol=1e-6)
