@@ -101,10 +101,16 @@ def write_topic(messages: DataFrame, topic: Topic) -> None:
 
 
 def start_topic_stream(messages: DataFrame, topic: Topic, checkpoint: str, trigger: dict):
-    """Publish a streaming DataFrame of records to the topic; returns the query."""
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    """Publish a streaming DataFrame of records to the topic; returns the query.
+
+    The checkpoint makes the publication resumable; the file form of a topic is written
+    by the file sink, whose commit log keeps it exactly-once.
+    """
     if topic.is_kafka:
         cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
-        return (messages.select(*cols).writeStream.option("checkpointLocation", checkpoint)
-                .trigger(**trigger).format("kafka").options(**{"topic": topic.name, **topic.options}).start())
-    return writer.format(topic.format).options(**topic.options).option("path", topic.path).outputMode("append").start()
+        messages = messages.select(*cols)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    if topic.is_kafka:
+        return writer.format("kafka").options(**{"topic": topic.name, **topic.options}).start()
+    return (writer.format(topic.format).options(**topic.options).option("path", topic.path)
+            .outputMode("append").start())
