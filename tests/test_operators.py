@@ -386,3 +386,19 @@ def test_topic_files_round_trip(spark, scratch):
     assert sorted((r.key.decode(), r.value.decode()) for r in back) == sorted(map(tuple, df.collect()))
     parts = {r.key: r.partition for r in back}
     assert all(0 <= p < topic.partitions for p in parts.values())
+
+
+def test_failed_drain_keeps_the_previous_archive(spark, scratch):
+    from tickflow.plans.consumer import archive_records, read_archive
+
+    root = f"{scratch}/archive"
+    good = _messages(spark, ['{"id":"a","market_cap":1}', '{"id":"b","name":null}'])
+    first, n = archive_records(good, root)
+    assert n == 2
+    # A value that is not JSON, made up for the test.
+    with pytest.raises(Exception):
+        archive_records(_messages(spark, ['{"id":"c"}', "{not json"]), root)
+    assert files.current_version(spark, root).endswith(first.split("/")[-1])
+    assert archive_records(good.where("offset < 0"), root) == (None, 0)
+    assert sorted(r.record for r in read_archive(spark, root).collect()) == ['{"id":"a","market_cap":1}',
+                                                                           '{"id":"b","name":null}']
