@@ -44,6 +44,10 @@ def test_decode_fails_on_invalid_json(spark):
     ticks = records.decode_ticks(_messages(spark, ['{"id":"a"}', "{x"]))
     with pytest.raises(Exception):
         ticks.collect()
+    # Bytes that are not UTF-8, made up for the test.
+    bad = records.decode_ticks(_messages(spark, ['{"id":"a"}', b'{"id":"\xff\xfe"}']))
+    with pytest.raises(Exception):
+        bad.collect()
 
 
 def test_clean_metrics_coerces_numeric_text(spark):
