@@ -406,3 +406,16 @@ def test_failed_drain_keeps_the_previous_archive(spark, scratch):
     assert archive_records(good.where("offset < 0"), root) == (None, 0)
     assert sorted(r.record for r in read_archive(spark, root).collect()) == ['{"id":"a","market_cap":1}',
                                                                            '{"id":"b","name":null}']
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from tickflow import cli
+
+    from .conftest import SF001
+
+    names = cli.jobs()
+    assert "quotes.market_cap_totals_by_name" in names and "streams.stream_fm_distinct" in names
+    assert not any(n.split(".")[1].startswith("_") for n in names)
+    assert cli.main(["quotes.market_cap_totals_by_name", SF001, f"{scratch}/out"]) == 0
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.columns == ["name", "total"] and got.count() > 0
