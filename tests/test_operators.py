@@ -419,3 +419,22 @@ def test_command_line_runs_a_job(spark, scratch):
     assert cli.main(["quotes.market_cap_totals_by_name", SF001, f"{scratch}/out"]) == 0
     got = spark.read.parquet(f"{scratch}/out")
     assert got.columns == ["name", "total"] and got.count() > 0
+
+
+def test_ranked_page_second_page(spark):
+    rows = [("d1", f"c{i}", float(i)) for i in range(25)] + [("d2", "x", 1.0)]
+    df = spark.createDataFrame(rows, "day string, coin_id string, market_cap double")
+    got = rank.ranked_page(df, snapshot=("day",), per_page=10, page=2, tie=("coin_id",)).collect()
+    assert sorted((r.day, r.rank, r.coin_id) for r in got) == [("d1", k, f"c{24 - k + 1}") for k in range(11, 21)]
+
+
+def test_fill_days_and_shares(spark):
+    import datetime as dt
+
+    counts = spark.createDataFrame([(dt.date(2026, 3, 1), 2), (dt.date(2026, 3, 4), 6)], "day date, n long")
+    filled = sorted((r.day.day, r.n) for r in aggregate.fill_days(counts, "day", ("n",)).collect())
+    assert filled == [(1, 2), (2, 0), (3, 0), (4, 6)]
+    shares = {r.k: r.share for r in aggregate.with_share(
+        aggregate.record_counts(spark.createDataFrame([("a",), ("a",), ("b",), ("a",)], "k string"), by=("k",)),
+        "n_records").collect()}
+    assert shares == {"a": 0.75, "b": 0.25}
