@@ -252,9 +252,11 @@ def test_top_k_ties_go_to_earlier_rows(spark):
 
 def test_ordered_position_matches_row_number(spark):
     rows = [(random.Random(i).randrange(50), i % 3, i) for i in range(500)]
+    rows += [(None, 0, 1000 + i) for i in range(5)]
     df = spark.createDataFrame(rows, "ts long, partition int, offset long")
     got = rank.ordered_position(df, ("ts", "partition", "offset"), rows_per_bucket=60)
-    want = {(t, p, o): i + 1 for i, (t, p, o) in enumerate(sorted(rows))}
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+    want = {(t, p, o): i + 1 for i, (t, p, o) in enumerate(ordered)}
     assert {(r.ts, r.partition, r.offset): r.position for r in got.collect()} == want
 
 

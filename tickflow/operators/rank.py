@@ -65,6 +65,9 @@ def ordered_position(df: DataFrame, order: Sequence[str], position: str = "posit
         splits = [float("-inf")] + cuts + [float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=sort_key, outputCol="_bucket",
                               handleInvalid="keep").transform(data)
+        # Ascending order puts nulls first, so null keys form a bucket before all others.
+        bucketed = bucketed.withColumn("_bucket", F.when(F.col(sort_key).isNull(), F.lit(-1.0))
+                                       .otherwise(F.col("_bucket")))
     else:
         bucketed = data.withColumn("_bucket", F.lit(0.0))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
