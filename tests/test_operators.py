@@ -215,10 +215,11 @@ def test_group_quartiles_interpolate(spark):
 def test_group_quartiles_split_into_value_ranges(spark):
     rng = random.Random(5)
     rows = [("hot", float(rng.randrange(2000))) for _ in range(3000)] + [("cold", float(v)) for v in (4, 1, 1, 9)]
+    rows += [("mixed", rng.uniform(-1e6, 1e3)) for _ in range(400)]
     df = spark.createDataFrame(rows, "name string, total_volume double")
     split = {r.name: r for r in profile.group_quartiles(df, rows_per_bucket=50).collect()}
     whole = {r.name: r for r in profile.group_quartiles(df).collect()}
-    for name in ("hot", "cold"):
+    for name in ("hot", "cold", "mixed"):
         vals = sorted(v for n, v in rows if n == name)
         for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
             pos = (len(vals) - 1) * p

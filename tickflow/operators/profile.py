@@ -103,8 +103,8 @@ def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume",
     """Per group: ``n, min, q1, median, q3, max`` with quantiles interpolated at ``(n-1)p``.
 
     Equal values are counted once with their multiplicity. A group with more than
-    ``rows_per_bucket`` distinct values is cut into equal-width value ranges (at most
-    1024), so the running counts that locate the order statistics are computed per
+    ``rows_per_bucket`` distinct values is cut into value ranges of equal width on a log
+    scale (at most 1024), so the running counts that locate the order statistics are computed per
     (group, range) - bounded window partitions, however hot the group - and each range
     starts from the total of the ranges below it, taken from a small table of range
     counts.
@@ -114,9 +114,15 @@ def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume",
     groups = vals.groupBy(by).agg(
         F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.least(F.lit(1024), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("int").alias("_nb"))
-    width = (F.col("max") - F.col("min")) / F.col("_nb")
-    bucket = F.when(F.col("_nb") > 1, F.least(F.floor((F.col("v") - F.col("min")) / width),
-                                              F.col("_nb") - 1)).otherwise(F.lit(0)).cast("int")
+    # Ranges are equal-width after sign(v) * log(1 + |v|), an increasing map that spreads
+    # values spanning orders of magnitude, as volumes do, evenly over the ranges.
+    def squash(c):
+        return F.signum(c) * F.log1p(F.abs(c))
+
+    lo, hi = squash(F.col("min")), squash(F.col("max"))
+    width = (hi - lo) / F.col("_nb")
+    bucket = F.when((F.col("_nb") > 1) & (hi > lo), F.least(F.floor((squash(F.col("v")) - lo) / width),
+                                                             F.col("_nb") - 1)).otherwise(F.lit(0)).cast("int")
     placed = vals.join(groups, on=by).select(by, "v", "c", "n", "min", "max", bucket.alias("_b"))
     sizes = placed.groupBy(by, "_b").agg(F.sum("c").alias("_bn"))
     # One row per (group, range): the ranges below each one give its starting count.
