@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.session import fresh_dir
@@ -18,7 +18,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor costs only the tasks that read the files.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,6 +42,3 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     found = F.coalesce("_hot", "_cold")
     return joined.select(*[F.col(c) for c in rows.columns], *[found[c].alias(c) for c in values])
 
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.llm import exact_dedup, simhash
+from tickflow.llm import exact_dedup, packing, simhash, token_archive
+from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_table
 
 
@@ -17,3 +20,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents' token ids to an archive and reports what it decodes to."""
+    path = fresh_dir(spark, "token-archive")
+    token_archive.write_token_archive(read_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return token_archive.read_token_archive(spark, path)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document, or piece of one, in training sequences of 2048 tokens."""
+    return packing.pack(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
