@@ -7,8 +7,9 @@ import os
 import re
 from collections.abc import Iterable
 from itertools import filterfalse
+from string import ascii_letters
+from struct import pack
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,64 +18,86 @@ from pyspark.sql.types import BinaryType
 # A piece is a run of spaces and newlines with the text up to the next such run.
 _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_CACHED_PIECES = 700_000
+_CLOSING = ".,;:!?"
+_CACHED_PIECES = 800_000
 _TEXTS_AT_ONCE = 256
 
 
 class TextEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces it has seen.
 
-    Exact for tokenizers that never join a character with white space that follows it,
-    as those that split words before merging: a cut in front of white space is then
-    always a token boundary. Texts with white space other than spaces and newlines are
-    encoded whole. Special tokens written out in a text are encoded as such.
+    Exact for tokenizers that split a text into words before merging: a cut in front of
+    white space, or between an ASCII letter and closing punctuation, is then always a
+    token boundary. Texts with white space other than spaces and newlines are encoded
+    whole. Special tokens written out in a text are encoded as such.
+
+    ``code`` is the ``struct`` code of an id in the output: ``I`` (32 bits) or ``H`` (16).
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, code: str = "I"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.code = code
         self.seen: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [pack(f"<{len(ids)}{self.code}", *ids) for ids in (e.ids for e in found)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        closed = [(p, body, p[len(body):]) for p in pieces if p[-1] in _CLOSING
+                  and (body := p.rstrip(_CLOSING)) and body[-1] in ascii_letters]
+        words = pieces.difference(p for p, _, _ in closed)
+        words.update(body for _, body, _ in closed)
+        words.update(tail for _, _, tail in closed)
+        words = [w for w in words if w not in self.seen]
+        self.seen.update(zip(words, self._encode(words)))
+        self.seen.update((p, self.seen[body] + self.seen[tail]) for p, body, tail in closed)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        """Little-endian ids of each text; none for a null text."""
         texts = [t or "" for t in texts]
         out: list[bytes] = []
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             part = texts[at:at + _TEXTS_AT_ONCE]
-            if len(self.seen) > _CACHED_PIECES:
-                self.seen.clear()
             pieces = [None if _OTHER_SPACE.search(t) else _PIECES.findall(t) for t in part]
             new: set[str] = set()
             for p in pieces:
                 new.update(filterfalse(self.seen.__contains__, p or ()))
-            missing = list(new)
-            self.seen.update(zip(missing, self._encode(missing)))
+            self._learn(new)
             ids_of = self.seen.__getitem__
             out += [self._encode([t])[0] if p is None else b"".join(map(ids_of, p)) for t, p in zip(part, pieces)]
+            if len(self.seen) > _CACHED_PIECES:
+                # Pieces seen early are the frequent ones: they stay.
+                for p in new:
+                    del self.seen[p]
         return out
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> TextEncoder:
+def encoder(tokenizer_json: str, code: str) -> TextEncoder:
     """The process's encoder: tasks that run one after another share what it remembers."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, code)
+
+
+def vocabulary_size(tokenizer_path: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_path).get_vocab_size()
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of ``text`` and ``end_id`` behind them, as little-endian unsigned 32-bit integers.
+def token_ids(text: Column, tokenizer_path: str, end_id: int, code: str = "I") -> Column:
+    """Ids of ``text`` and ``end_id`` behind them, little-endian, each packed as ``code`` says.
 
     ``tokenizer_path`` is read where this function is called and sent to the tasks.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    end = end_id.to_bytes(4, "little")
+    end = pack(f"<{code}", end_id)
 
     @F.pandas_udf(BinaryType())
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([x + end for x in encoder(tokenizer_json).encode(texts)], dtype=object)
+        return pd.Series([x + end for x in encoder(tokenizer_json, code).encode(texts)], dtype=object)
     return ids(text)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.encoding import token_ids
+from tickflow.llm.encoding import token_ids, vocabulary_size
 from tickflow.llm.groups import saved
 from tickflow.llm.rans import Frequencies, block_size, decode_block, encode_block
 
@@ -29,11 +29,11 @@ _RECORD = struct.Struct("<II")  # number of the file, entries of the document ta
 _ENTRY = np.dtype([("doc", "<i8"), ("null", "u1"), ("more", "u1"), ("n", "<u4")])
 
 
-def _count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_ids(batches: Iterator[pd.DataFrame], dtype: str) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.ids:
-            n = np.bincount(np.frombuffer(ids, "<u4"))
+            n = np.bincount(np.frombuffer(ids, dtype))
             if len(n) > len(total):
                 total = np.pad(total, (0, len(n) - len(total)))
             total[:len(n)] += n
@@ -49,7 +49,7 @@ def _table(frequencies: DataFrame) -> Frequencies:
     return Frequencies(counts)
 
 
-def _records(batches: Iterator[pd.DataFrame], table: Frequencies) -> Iterator[pd.DataFrame]:
+def _records(batches: Iterator[pd.DataFrame], table: Frequencies, dtype: str) -> Iterator[pd.DataFrame]:
     part = TaskContext.get().partitionId()
     entries: list[tuple] = []
     held: list[np.ndarray] = []
@@ -62,7 +62,7 @@ def _records(batches: Iterator[pd.DataFrame], table: Frequencies) -> Iterator[pd
 
     for batch in batches:
         for doc, ids in zip(batch.doc, batch.ids):
-            ids, more = np.frombuffer(ids, "<u4"), 0
+            ids, more = np.frombuffer(ids, dtype), 0
             null = doc is None or doc is pd.NA or doc != doc
             while True:
                 piece, ids = ids[:room], ids[room:]
@@ -85,15 +85,17 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     A null text counts as empty. Documents with a null id come first; the order among
     equal ids is that of a hash of their token ids.
     """
-    tokens = saved(docs.select(F.col(id_col).cast("bigint").alias("doc"), token_ids(F.col(text_col), tokenizer_path, end_id).alias("ids")), "token-ids")
-    counts = tokens.select("ids").mapInPandas(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    code, dtype = ("H", "<u2") if vocabulary_size(tokenizer_path) <= 1 << 16 else ("I", "<u4")
+    ids = token_ids(F.col(text_col), tokenizer_path, end_id, code)
+    tokens = saved(docs.select(F.col(id_col).cast("bigint").alias("doc"), ids.alias("ids")), "token-ids")
+    counts = tokens.select("ids").mapInPandas(lambda b: _count_ids(b, dtype), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.write.parquet(f"{path}/frequencies")
     counts = docs.sparkSession.read.parquet(f"{path}/frequencies")
     files = (counts.agg(F.sum("n")).first()[0] or 0) // FILE_TOKENS + 1
     order = [F.col("doc").asc_nulls_first(), F.xxhash64("ids")]
     table = _table(counts)
     records = (tokens.repartitionByRange(files, "doc").sortWithinPartitions(*order)
-               .select(F.col("doc").cast("string").alias("doc"), "ids").mapInPandas(lambda b: _records(b, table), "record binary"))
+               .select(F.col("doc").cast("string").alias("doc"), "ids").mapInPandas(lambda b: _records(b, table, dtype), "record binary"))
     # The text writer copies the bytes of a string as they are and puts a newline behind each record.
     records.select(F.col("record").cast("string")).write.text(f"{path}/blocks")
 
