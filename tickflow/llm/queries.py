@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontamination, exact_dedup, language, packing, simhash, token_archive, toxicity, warc
+from tickflow.llm import decontamination, exact_dedup, language, licenses, packing, simhash, token_archive, toxicity, warc
 from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(warc.resolve_revisits(read_table(spark, data_dir, "pages")), path)
     return warc.read_warc(spark, path).select(
         F.col("page_id").cast("bigint"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document; ``license`` is the best match, null without any."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.get("licenses.license", F.lit(0)).alias("license"), F.get("licenses.dice", F.lit(0)).alias("dice"), "licenses")

@@ -158,3 +158,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = saved(rooted.join(first, "root").select("_fp", "component_id", "_n"), "fingerprint-components")
     return attach_groups(rows, found, "_fp", "_n").select(
         id_col, F.lpad(F.lower(F.hex("_fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One document of each near-duplicate component: the one with the smallest id.
+
+    Among equal ids (or nulls, which are smallest) a hash of the text decides; rows that
+    repeat both the id and the text stay or go together.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    found = near_duplicate_components(docs.select(row.alias("_row"), F.col(text_col)), "_row", text_col, shingle_words, radius)
+    kept = found.where("_row = component_id").select(F.col("_row.id").alias("_id"), F.col("_row.hash").alias("_hash")).distinct()
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left_semi")
