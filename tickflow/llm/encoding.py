@@ -18,6 +18,9 @@ from pyspark.sql.types import BinaryType
 # A piece is a run of spaces and newlines with the text up to the next such run.
 _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+# Letters whose form no normalisation but lower-casing changes.
+_LETTERS = ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))
+_PLAIN = re.compile(f" [{_LETTERS}]+").fullmatch
 _CLOSING = ".,;:!?"
 _CACHED_PIECES = 800_000
 _TEXTS_AT_ONCE = 256
@@ -39,11 +42,21 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Words of common letters skip the splitting step: this one only merges.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.letters = {ord(c): self._split(c) for c in _LETTERS}
+        self.after_space = self._split(" a").removesuffix(self._split("a"))
         self.code = code
         self.seen: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _split(self, word: str) -> str:
+        """What the tokenizer hands to its model for a single word."""
+        if self.tokenizer.normalizer:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
+
+    def _encode(self, texts: list[str], merge_only: bool = False) -> list[bytes]:
+        found = (self.merger if merge_only else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(ids)}{self.code}", *ids) for ids in (e.ids for e in found)]
 
     def _learn(self, pieces: set[str]) -> None:
@@ -52,8 +65,11 @@ class TextEncoder:
         words = pieces.difference(p for p, _, _ in closed)
         words.update(body for _, body, _ in closed)
         words.update(tail for _, _, tail in closed)
-        words = [w for w in words if w not in self.seen]
-        self.seen.update(zip(words, self._encode(words)))
+        words.difference_update([w for w in words if w in self.seen])
+        plain = [w for w in words if _PLAIN(w)]
+        self.seen.update(zip(plain, self._encode([self.after_space + w[1:].translate(self.letters) for w in plain], merge_only=True)))
+        others = list(words.difference(plain))
+        self.seen.update(zip(others, self._encode(others)))
         self.seen.update((p, self.seen[body] + self.seen[tail]) for p, body, tail in closed)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
