@@ -42,3 +42,9 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     found = F.coalesce("_hot", "_cold")
     return joined.select(*[F.col(c) for c in rows.columns], *[found[c].alias(c) for c in values])
 
+
+
+def bounded_sample(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
+    """All of ``df``, or a random sample of about ``rows`` rows where it has more."""
+    total = df.count()
+    return df if total <= rows else df.sample(rows / total, seed=seed).limit(rows + rows // 10)

@@ -16,9 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.groups import bounded_sample
+
 DIMENSIONS = 1 << 13
 CENTROIDS = 4
-SAMPLE_DOCS = 6000
+SAMPLE_DOCS = 3000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _CHARS_AT_ONCE = 1 << 18
@@ -94,18 +96,18 @@ def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Model learned from the rows whose text and language are not null.
 
-    Document frequencies cover all of them. Centroids are fitted to at most
-    ``sample_docs`` rows, those with the smallest hash of their text.
+    Document frequencies cover all of them. Centroids are fitted to all rows, or to a
+    sample of about ``sample_docs`` where there are more.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     seen = rows.select("text").mapInPandas(_document_counts, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     found = dict(zip(seen.gram, seen.n))
     idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(i, 0) for i in range(DIMENSIONS)]))) + 1
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(sample_docs).toPandas()
+    sample = bounded_sample(rows, sample_docs).toPandas()
     sample = sample[sample.text.map(lambda t: bool(_LETTER.search(t)))]
     centroids, languages, cosines = [np.zeros((0, DIMENSIONS))], [], [np.ones(1)]
     for lang, texts in sample.groupby("lang").text:
-        v = vectors([counts(t) for t in texts], idf)
+        v = np.vstack([vectors([counts(t) for t in texts[at:at + 256]], idf) for at in range(0, len(texts), 256)])
         c = _centroids(v, CENTROIDS)
         centroids.append(c)
         languages += [lang] * len(c)

@@ -10,6 +10,7 @@ document give every word's probability to be toxic; their sum gives the document
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 
@@ -18,9 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.groups import bounded_sample
+
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (3, 4, 5, 6, 7, 8)
-SAMPLE_DOCS = 8000
+SAMPLE_DOCS = 4000
 _SEGMENT = 64
 _FIT_STEPS = 60
 
@@ -39,17 +42,17 @@ def telling_features(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     if not 0 < share < 1:
         return []
     inside, overall = Counter(), Counter()
-    for words, bad in zip(texts, toxic):
-        found = {f for w in words for f in features(w)}
-        overall.update(found)
-        if bad:
-            inside.update(found)
-    names = list(inside)
-    a, n = np.array([inside[f] for f in names], float), np.array([overall[f] for f in names], float)
+    for words in (w for w, bad in zip(texts, toxic) if bad):
+        inside.update({f for w in words for f in features(w)})
+    doubt = np.log(len(inside) + 1) + 3
+    # A feature of toxic documents only has a chance of at most share ** n.
+    names = {f: n for f, n in inside.items() if n * np.log(1 / share) > doubt}
+    for words in texts:
+        overall.update({f for w in words for f in features(w) if f in names})
+    a, n = np.array(list(names.values()), float), np.array([overall[f] for f in names], float)
     rate = np.clip(a / n, 1e-9, 1 - 1e-9)
     gap = rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))
-    keep = (rate > max(0.5, share)) & (n * gap > np.log(len(overall)) + 3)
-    return [names[i] for i in np.flatnonzero(keep)]
+    return [f for f, keep in zip(names, (rate > max(0.5, share)) & (n * gap > doubt)) if keep]
 
 
 class ToxicityModel:
@@ -151,16 +154,18 @@ def _segment_marginals(e: np.ndarray, real: np.ndarray, follow: np.ndarray) -> t
         back[t] = v / v.sum(axis=1, keepdims=True)
     both = forward * back
     p = (both[..., 1] / both.sum(axis=2)).T
-    ahead = back[1:].copy()
-    ahead[..., 1] *= emit.T[1:]
-    pairs = forward[:-1, :, :, None] * step * ahead[:, :, None, :]
-    pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return p, (pairs * real.T[1:, :, None, None]).sum(axis=(0, 1))
+    expected = np.zeros((2, 2))
+    for t in range(1, length):
+        ahead = back[t] * np.column_stack([np.ones(rows), emit[:, t]])
+        pairs = forward[t - 1][:, :, None] * step * ahead[:, None, :]
+        expected += (pairs / pairs.sum(axis=(1, 2), keepdims=True))[real[:, t]].sum(axis=0)
+    return p, expected
 
 
 def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
     """Model fitted to a sample of labelled texts; scores are near 0 if one class is missing."""
-    docs, toxic = [_WORD.findall((t or "").lower()) for t in texts], np.array(list(toxic), bool)
+    texts, toxic = list(texts), np.array(list(toxic), bool)
+    docs = [[sys.intern(w) for w in _WORD.findall((t or "").lower())] for t in texts]
     model = ToxicityModel()
     names = telling_features([set(d) for d in docs], toxic)
     number = {f: i for i, f in enumerate(names)}
@@ -202,9 +207,9 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Model learned from at most ``sample_docs`` labelled rows, those with the smallest hash of their text."""
-    rows = (labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-            .orderBy(F.xxhash64("text"), "toxic").limit(sample_docs).toPandas())
+    """Model learned from all rows labelled 0 or 1, or a sample of about ``sample_docs`` of them."""
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+    rows = bounded_sample(rows, sample_docs).toPandas()
     return fit(rows.text.tolist(), rows.toxic.tolist())
 
 
