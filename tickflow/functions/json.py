@@ -95,8 +95,14 @@ def single_line(text: Column) -> Column:
 
 
 def json_array_elements(text: Column) -> Column:
-    """ARRAY<VARIANT> of a JSON array text; null for anything that is not a JSON array."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    """ARRAY<VARIANT> of a JSON array text; null for anything that is not a JSON array.
+
+    Each element is a VARIANT of its own, whose size limit then holds for elements and not
+    for the whole text. The array is parsed as a field of an object with a field behind
+    it, which is missing where the array is cut off or followed by other text.
+    """
+    whole = F.from_json(F.concat(F.lit('{"array":'), text, F.lit(',"whole":true}')), "array ARRAY<VARIANT>, whole BOOLEAN")
+    return F.when(whole["whole"], whole["array"])
 
 
 def element_json(el: Column) -> Column:

@@ -22,25 +22,28 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_cap", num_trees: int = 100,
                max_depth: int = 10, max_bins: int = 32, seed: int = 42) -> RandomForestRegressionModel:
     """Fit a regression forest of ``num_trees`` trees on ``train``.
 
     Node ids are cached between levels (with periodic checkpoints to the shared folder),
-    and a larger aggregation budget lets each pass over the data split more nodes. Input
-    with fewer partitions than the cluster has cores is spread out first by a hash of the
-    features, which keeps the model reproducible.
+    and a larger aggregation budget lets each pass over the data split more nodes. Rows are
+    dealt and sorted by their values, over a number of partitions that follows their count
+    alone, so the same rows and seed give the same model on any cluster.
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    cores = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores, *features)
+    train = train.select(*features, label)
+    partitions = 8 + train.count() // ROWS_PER_PARTITION
+    train = train.repartition(partitions, *features, label).sortWithinPartitions(*features, label)
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
-    return rf.fit(assemble(train.select(*features, label), features))
+    return rf.fit(assemble(train, features))
 
 
 def split_thresholds(spark, model_path: str, n_features: int) -> list[list[float]]:

@@ -57,8 +57,10 @@ def _distance(cols: Sequence[str], a: str, b: str) -> Column:
 
 def approx_similarity_join(df: DataFrame, cols: Sequence[str], key: str = "quote_id", threshold: float = 0.5,
                            bucket_length: float = 1.0, num_tables: int = 1, seed: int = 42,
-                           pairs: str = "all") -> DataFrame:
-    """Approximate self-join: rows closer than ``threshold`` that share an LSH bucket.
+                           pairs: str = "all", right: DataFrame | None = None) -> DataFrame:
+    """Approximate join: rows closer than ``threshold`` that share an LSH bucket.
+
+    Joins ``df`` with ``right``, or with itself.
 
     ``pairs="all"`` returns ordered pairs, both orientations and self pairs included;
     ``pairs="unique"`` returns each pair of different rows once, ``key_a < key_b``.
@@ -67,35 +69,40 @@ def approx_similarity_join(df: DataFrame, cols: Sequence[str], key: str = "quote
     vec = assemble(df.select(key, *cols), cols)
     model = _lsh(cols, bucket_length, num_tables, seed).fit(vec)
     hashed = model.transform(vec)
-    joined = model.approxSimilarityJoin(hashed, hashed, threshold, distCol="_dist")
+    other = hashed if right is None else model.transform(assemble(right.select(key, *cols), cols))
+    joined = model.approxSimilarityJoin(hashed, other, threshold, distCol="_dist")
     out = joined.select(F.col(f"datasetA.{key}").alias(f"{key}_a"), F.col(f"datasetB.{key}").alias(f"{key}_b"),
                         _distance(cols, "datasetA", "datasetB").alias("distance"))
     out = out.where(F.col("distance") < F.lit(threshold))
-    if pairs == "unique":
+    if right is None and pairs == "unique":
         out = out.where(F.col(f"{key}_a") < F.col(f"{key}_b"))
     return out
 
 
 def radius_pairs(df: DataFrame, cols: Sequence[str], key: str = "quote_id", radius: float = 0.5,
-                 pairs: str = "unique") -> DataFrame:
+                 pairs: str = "unique", right: DataFrame | None = None) -> DataFrame:
     """Exact pairs of rows closer than ``radius`` (strict) over two feature columns.
 
-    ``pairs="unique"`` gives each pair of different rows once (``key_a < key_b``);
+    With ``right``, pairs every row of ``df`` with the close rows of that table; else the
+    rows of ``df`` with each other. ``pairs="unique"`` gives each pair of different rows once (``key_a < key_b``);
     ``pairs="all"`` gives ordered pairs including self pairs.
     """
     if len(cols) != 2:
         raise ValueError("the grid join works on two feature columns")
     x, y = cols
-    cells = df.select(key, x, y, F.floor(F.col(x) / radius).alias("_cx"), F.floor(F.col(y) / radius).alias("_cy"))
+
+    def in_cells(of: DataFrame) -> DataFrame:
+        return of.select(key, x, y, F.floor(F.col(x) / radius).alias("_cx"), F.floor(F.col(y) / radius).alias("_cy"))
+    cells = in_cells(df)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     probe = cells.select(F.col(key).alias("_ka"), F.col(x).alias("_xa"), F.col(y).alias("_ya"),
                          F.explode(offsets).alias("_o"), "_cx", "_cy")
     probe = probe.select("_ka", "_xa", "_ya", (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
                          (F.col("_cy") + F.col("_o.dy")).alias("_cy"))
-    build = cells.select(F.col(key).alias("_kb"), F.col(x).alias("_xb"), F.col(y).alias("_yb"), "_cx", "_cy")
+    build = (cells if right is None else in_cells(right)).select(F.col(key).alias("_kb"), F.col(x).alias("_xb"), F.col(y).alias("_yb"), "_cx", "_cy")
     joined = probe.join(build, on=["_cx", "_cy"])
-    if pairs == "unique":
+    if right is None and pairs == "unique":
         joined = joined.where(F.col("_ka") < F.col("_kb"))
     dist = F.sqrt(F.pow(F.col("_xa") - F.col("_xb"), 2) + F.pow(F.col("_ya") - F.col("_yb"), 2))
     return (joined.select(F.col("_ka").alias(f"{key}_a"), F.col("_kb").alias(f"{key}_b"), dist.alias("distance"))

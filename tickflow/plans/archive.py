@@ -54,18 +54,14 @@ def _num_sql(f: str) -> str:
 
 
 READ_ARCHIVE_OBJECTS_SQL = _elements_sql(
-    "SELECT DISTINCT * FROM archive_objects", "object_key, uploaded_at",
+    "SELECT * FROM archive_objects", "object_key, uploaded_at",
     "json_extract_string(el, '$.id') AS id, json_extract_string(el, '$.name') AS name, "
     + ", ".join(_num_sql(m) for m in _METRICS))
 
 
 def read_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick of every upload, older versions included, with its array position.
-
-    Copies of one upload (same key and upload time) are read once.
-    """
-    objects = archive_objects(spark, data_dir).dropDuplicates(["object_key", "uploaded_at"])
-    return explode_contents(objects, keep=("object_key", "uploaded_at"))
+    """Every tick of every upload, older versions included, with its array position."""
+    return explode_contents(archive_objects(spark, data_dir), keep=("object_key", "uploaded_at"))
 
 
 LATEST_ARCHIVE_OBJECTS_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import aggregate, records
 from tickflow.session import fresh_dir
 from tickflow.sources import files
+from tickflow.sources.tables import table_path
 from tickflow.sources.topic import Topic, read_topic
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ ARCHIVE_SCHEMA = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAM
 
 def table_topic(data_dir: str, name: str = "messages") -> Topic:
     """The topic stored as ``<name>.parquet`` in a data folder."""
-    return Topic(format="parquet", path=data_dir, glob=f"{name}.parquet")
+    return Topic(format="parquet", path=table_path(data_dir, name))
 
 
 def drained(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:

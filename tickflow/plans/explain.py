@@ -5,8 +5,8 @@ predictions for the test rows -> exact Shapley values of the three features -> m
 absolute importance and the force-plot walk of the first test row.
 
 The split and the fitted model are written below the shared folder and reused by the
-other jobs of the same application for the same data folder and parameters, so the
-forest is fitted once per application.
+other jobs of the same application for the same archive files and parameters, so the
+forest is fitted once and follows changes of the archive.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import explain, model, sample
 from tickflow.plans.quotes import REGRESSION_FEATURES, REGRESSION_LABEL, regression_rows
 from tickflow.session import fresh_dir
+from tickflow.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,19 @@ class Fitted:
 _FITTED: dict[tuple, Fitted] = {}
 
 
+def _version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes with the files of the archive: their paths, sizes and times."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "quotes")).select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def fit(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> Fitted:
     """Split the complete ticks, fit the forest on the train rows and save both.
 
     The split table is written once, which also cuts its lineage; the model is saved
     with Spark ML's writer.
     """
-    key = (spark.sparkContext.applicationId, data_dir, spec)
+    key = (spark.sparkContext.applicationId, data_dir, _version(spark, data_dir), spec)
     if key in _FITTED:
         return _FITTED[key]
     root = fresh_dir(spark, "forest")

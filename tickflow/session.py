@@ -28,6 +28,11 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value counting, instead of failing to parse."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared root, one per call."""
     return f"{shared_root(spark)}/tickflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,33 +1,32 @@
-"""Parquet tables of a data folder: one ``<name>.parquet`` per table."""
+"""Parquet tables of a data folder: ``<name>.parquet`` is a file or a folder of part files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.session import accept_repeated_keys
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for streaming reads, which take a single file only as a pattern."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one table. Column pruning and filters reach the Parquet scan."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(
-    spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming read of Parquet files landing in ``folder``.
-
-    With ``name`` only the files called ``<name>.parquet`` are picked up, so one folder
-    can hold several tables. The schema is taken from the files present at start.
-    """
-    reader = spark.readStream
-    batch_reader = spark.read
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-        batch_reader = batch_reader.option("pathGlobFilter", f"{name}.parquet")
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of one table: its files now, and those that land in its folder later."""
+    accept_repeated_keys(spark)
+    reader = spark.readStream.schema(spark.read.parquet(table_path(data_dir, name)).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    schema = batch_reader.parquet(folder).schema
-    return reader.schema(schema).parquet(folder)
+    return reader.parquet(stream_path(data_dir, name))

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.session import accept_repeated_keys
+
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 MESSAGE_SCHEMA = (
@@ -27,14 +29,12 @@ class Topic:
 
     ``format="kafka"`` uses Spark's Kafka connector with ``options`` such as
     ``kafka.bootstrap.servers`` and ``subscribe``/``topic``. Any file format (for
-    example ``"parquet"``) reads or writes the files below ``path``; ``glob`` picks the
-    files of the topic when the folder holds other files too.
+    example ``"parquet"``) reads or writes the files below ``path``.
     """
 
     name: str = "market-ticks"
     format: str = "kafka"
     path: str | None = None
-    glob: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     partitions: int = 6
 
@@ -45,28 +45,24 @@ class Topic:
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """Everything in the topic, from the earliest offset of every partition (batch)."""
+    accept_repeated_keys(spark)
     if topic.is_kafka:
         reader = spark.read.format("kafka").option("startingOffsets", "earliest").option(
             "endingOffsets", "latest"
-        )
+        ).option("includeHeaders", "true")
         opts = {"subscribe": topic.name, **topic.options}
         return reader.options(**opts).load()
-    reader = spark.read.format(topic.format).options(**topic.options)
-    if topic.glob:
-        reader = reader.option("pathGlobFilter", topic.glob)
-    return reader.load(topic.path)
+    return spark.read.format(topic.format).options(**topic.options).load(topic.path)
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as an unbounded stream, starting from the earliest offset."""
+    accept_repeated_keys(spark)
     if topic.is_kafka:
-        opts = {"subscribe": topic.name, "startingOffsets": "earliest", **topic.options}
+        opts = {"subscribe": topic.name, "startingOffsets": "earliest", "includeHeaders": "true", **topic.options}
         return spark.readStream.format("kafka").options(**opts).load()
     batch = spark.read.format(topic.format).options(**topic.options)
     stream = spark.readStream.format(topic.format).options(**topic.options)
-    if topic.glob:
-        batch = batch.option("pathGlobFilter", topic.glob)
-        stream = stream.option("pathGlobFilter", topic.glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return stream.schema(batch.load(topic.path).schema).load(topic.path)
