@@ -27,7 +27,7 @@ FIT_STEPS = 1500
 
 
 def _patterns(lengths: np.ndarray, size: int) -> np.ndarray:
-    """Patterns as rows of three lengths, 0 for none: those that fill a sequence best.
+    """Patterns as rows of three lengths, 0 for none, that fill a sequence to the last token.
 
     For each length: the best partners, and for a spread of second lengths the best third.
     """
@@ -39,6 +39,7 @@ def _patterns(lengths: np.ndarray, size: int) -> np.ndarray:
     near = np.searchsorted(lengths, size - first - second, side="right") - 1
     triples = np.column_stack([first, second, np.where(near >= 0, lengths[np.maximum(near, 0)], 0)])
     rows = np.vstack([pairs[pairs[:, 1] > 0], triples[triples[:, 2] > 0]])
+    rows = rows[rows.sum(axis=1) == size]
     return np.unique(np.sort(rows, axis=1)[:, ::-1], axis=0).reshape(-1, 3)
 
 
