@@ -30,6 +30,7 @@ from tickflow.session import ensure_checkpoint_dir
 
 # Coalition tables grow as max_bins^m; beyond this many features use sampling instead.
 MAX_FEATURES = 4
+MAX_CELLS = 1_000_000
 
 
 def cell_index(x: Column, thresholds: list[float]) -> Column:
@@ -98,8 +99,10 @@ def shapley_values(spark: SparkSession, model: RandomForestRegressionModel, rows
     m = len(features)
     if m > MAX_FEATURES:
         raise ValueError(f"exact Shapley tables support at most {MAX_FEATURES} features, got {m}")
-    # The grid is bounded (at most max_bins^m rows) and feeds every coalition table, so it
-    # is evaluated once and its lineage cut.
+    cells = math.prod(len(t) + 1 for t in thresholds)
+    if cells > MAX_CELLS:
+        raise ValueError(f"the forest splits its features into {cells} cells; tables of up to {MAX_CELLS} are broadcast")
+    # The grid feeds every coalition table, so it is evaluated once and its lineage cut.
     ensure_checkpoint_dir(spark)
     grid = grid_values(spark, model, features, thresholds).checkpoint()
     bcells = (background.select(*_cells(background, features, thresholds))
@@ -132,6 +135,8 @@ def shapley_values(spark: SparkSession, model: RandomForestRegressionModel, rows
         phi = terms[0]
         for t in terms[1:]:
             phi = phi + t
+        if not thresholds[i]:
+            phi = F.lit(0.0)  # no tree looks at this feature
         phis.append(F.struct(F.lit(features[i]).alias("feature"), F.col(features[i]).cast("double").alias("value"),
                              phi.alias("phi")))
     long = x.select(key, "prediction", F.explode(F.array(*phis)).alias("_p"))

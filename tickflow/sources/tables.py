@@ -23,10 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: its files now, and those that land in its folder later."""
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of the Parquet files in ``folder``, or with ``name`` of that table in it.
+
+    Files that land later are picked up as well. The schema is taken from those present.
+    """
     accept_repeated_keys(spark)
-    reader = spark.readStream.schema(spark.read.parquet(table_path(data_dir, name)).schema)
+    now, stream = (folder, folder) if name is None else (table_path(folder, name), stream_path(folder, name))
+    reader = spark.readStream.schema(spark.read.parquet(now).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(data_dir, name))
+    return reader.parquet(stream)
