@@ -22,7 +22,7 @@ _OTHER_SPACE = re.compile(r"[^\S \n]")
 _LETTERS = ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))
 _PLAIN = re.compile(f" [{_LETTERS}]+").fullmatch
 _CLOSING = ".,;:!?"
-_CACHED_PIECES = 800_000
+_CACHED_PIECES = 500_000
 _TEXTS_AT_ONCE = 256
 
 
@@ -98,6 +98,11 @@ def encoder(tokenizer_json: str, code: str) -> TextEncoder:
     return TextEncoder(tokenizer_json, code)
 
 
+def read_tokenizer(tokenizer_path: str) -> str:
+    with open(tokenizer_path, encoding="utf-8") as f:
+        return f.read()
+
+
 def vocabulary_size(tokenizer_path: str) -> int:
     from tokenizers import Tokenizer
 
@@ -109,8 +114,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int, code: str = "I") -
 
     ``tokenizer_path`` is read where this function is called and sent to the tasks.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        tokenizer_json = f.read()
+    tokenizer_json = read_tokenizer(tokenizer_path)
     end = pack(f"<{code}", end_id)
 
     @F.pandas_udf(BinaryType())

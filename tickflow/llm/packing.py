@@ -18,12 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.encoding import token_ids
+from tickflow.llm.encoding import encoder, read_tokenizer
 from tickflow.llm.groups import saved
 
 PAIRS_PER_LENGTH = 3
 TRIPLES_PER_LENGTH = 6
 FIT_STEPS = 1500
+TEXTS_AT_ONCE = 256
 
 
 def _patterns(lengths: np.ndarray, size: int) -> np.ndarray:
@@ -148,12 +149,17 @@ class Places:
         return self.sequence[at] + rank - self.rank[at], self.offset[at]
 
 
-def _cut(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Pieces of at most ``size`` ids, each numbered among the task's pieces of its length."""
+def _cut(batches: Iterator[pd.DataFrame], size: int, tokenizer_json: str, end_id: int) -> Iterator[pd.DataFrame]:
+    """Pieces of at most ``size`` ids, each numbered among the task's pieces of its length.
+
+    Texts are encoded a few hundred at a time, which bounds the memory of a task.
+    """
+    end = end_id.to_bytes(4, "little")
     part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-    for batch in batches:
+    for batch in (b[at:at + TEXTS_AT_ONCE] for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
         rows = []
-        for doc, ids in zip(batch.doc, batch.ids):
+        for doc, ids in zip(batch.doc, encoder(tokenizer_json, "I").encode(batch.text)):
+            ids += end
             for piece, start in enumerate(range(0, len(ids) // 4, size)):
                 mine = ids[4 * start:4 * (start + size)]
                 n = len(mine) // 4
@@ -172,9 +178,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 2048,
     32-bit integers; ids and repeated rows of the input play no part in the packing.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    tokens = docs.select(F.col(id_col).cast("string").alias("doc"), token_ids(F.col(text_col), tokenizer_path, end_id).alias("ids"))
-    pieces = saved(tokens.mapInPandas(
-        lambda b: _cut(b, size), "doc string, piece int, start long, length long, ids binary, part int, nth long"), "pieces")
+    tokenizer_json = read_tokenizer(tokenizer_path)
+    texts = docs.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text"))
+    pieces = saved(texts.mapInPandas(
+        lambda b: _cut(b, size, tokenizer_json, end_id), "doc string, piece int, start long, length long, ids binary, part int, nth long"), "pieces")
     counts = saved(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     # At most one row per length reaches the driver.
     by_length = counts.groupBy("length").agg(F.sum("n").alias("n")).toPandas()
