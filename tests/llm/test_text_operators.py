@@ -19,13 +19,14 @@ WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LONG = "lorem ipsum dolor " * 20000
 TEXTS = [None, "", "a b c", "a b c", LONG, "One two.\n\n Three,  four!", "\t tab x", "é ß 漢字 <|endoftext|> end", "x"]
 # Extra columns clash with names that the operators use inside.
-SCHEMA = "doc_id long, text string, _text string, kept string"
+SCHEMA = ("doc_id long, text string, _text string, kept string, keep_id string, text_sha256 string, score string, spans string, lang_pred string, "
+          "licenses string, _id string, _hash string, _hot string, _row string, _null string, _results string")
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, "extra", None) for i, t in enumerate(TEXTS)]
-    return spark.createDataFrame([*rows, rows[3], (None, "no id", None, None)], SCHEMA)
+    rows = [(i, t, "extra", *["x"] * 13) for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame([*rows, rows[3], (None, "no id", *[None] * 14)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +35,7 @@ def empty(spark):
 
 
 def test_exact_duplicates(docs, empty):
-    plain = docs.select("doc_id", "text")
-    got = exact_dedup.mark_duplicates(plain).collect()
+    got = exact_dedup.mark_duplicates(docs).collect()
     groups = {}
     for r in got:
         groups.setdefault(r.text or "", []).append(r)
@@ -165,6 +165,8 @@ def test_toxicity(docs, empty):
     assert [toxic[0][s.start:s.end] for s in rows[0].spans] == ["grobnik", "grobnaster"]
     assert toxicity.score(docs, toxicity.fit([], [])).where("score >= 0.5").count() == 0
     assert toxicity.score(empty, model).count() == 0
+    left = toxicity.remove_toxic(docs, model)
+    assert left.columns == docs.columns and left.count() == docs.count()
 
 
 def test_marginals_equal_brute_force():

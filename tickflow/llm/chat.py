@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import saved
+from tickflow.llm.groups import saved, with_results
 
 _CONTROL = re.compile(r"<(?=/?s>|\||</?SYS>>)|\|(?=>)|\[(?=/?INST\])")
 _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)</s>\n", re.DOTALL)
@@ -95,9 +95,12 @@ def format_trees(nodes: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def read_turns(conversations: DataFrame) -> DataFrame:
-    """``conversations`` with ``turns`` and ``loss_texts``, restored from the formatted text."""
+    """``conversations`` with ``turns`` and ``loss_texts``, restored from the formatted text.
+
+    The two replace columns of the same name.
+    """
     @F.pandas_udf(f"turns {TURNS}, loss_texts array<string>")
     def parsed(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"turns": [[{"role": r, "text": t} for r, t in parse_turns(c)] for c in texts],
                              "loss_texts": [[unescape(c[s["start"]:s["end"]]) for s in x] for c, x in zip(texts, spans)]})
-    return conversations.withColumn("_p", parsed("conversation", "loss_spans")).select(*conversations.columns, "_p.*")
+    return with_results(conversations, parsed("conversation", "loss_spans"), ["turns", "loss_texts"])

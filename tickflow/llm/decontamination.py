@@ -109,5 +109,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated documents; see ``contamination``."""
     bad = saved(contamination(docs, benchmark, id_col, text_col).where("contaminated").select("text_sha256").distinct(), "contaminated")
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
     return docs.join(bad, digest == bad["text_sha256"], "left_anti")

@@ -31,7 +31,9 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The row with the largest id of each group of equal texts is kept. A null text counts
     as empty; a null id is smaller than any other. Rows that repeat both the id and the
     text of the kept row are marked kept as well (``deduplicate`` returns one of them).
+    The four replace columns of the same name.
     """
+    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     keyed = docs.select(F.col(id_col).alias("_id"), _text(text_col).alias("_text")).select(
         "_id", "_text", F.sha2("_text", 256).alias("_digest"), F.pmod(F.hash("_id"), F.lit(SALTS)).alias("_salt"))
     groups = saved(
@@ -55,9 +57,9 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     others = [c for c in docs.columns if c != text_col]
     keyed = docs.select(
         _text(text_col).alias("_text"), rank.alias("_rank"),
-        F.struct(F.col(text_col).isNull().alias("_null"), *others).alias("_row")).select(
+        F.struct(F.col(text_col).isNull().alias("null"), F.struct(*others).alias("row")).alias("_row")).select(
         "*", F.sha2("_text", 256).alias("_digest"), F.pmod(F.col("_rank.h"), F.lit(SALTS)).alias("_salt"))
     best = [F.max_by("_row", "_rank").alias("_row"), F.max("_rank").alias("_rank")]
     won = _winners(keyed, best, best)
-    text = F.when(~F.col("_row._null"), F.col("_text")).alias(text_col)
-    return won.select(*[text if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns])
+    text = F.when(~F.col("_row.null"), F.col("_text")).alias(text_col)
+    return won.select(*[text if c == text_col else F.col("_row.row")[c].alias(c) for c in docs.columns])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.session import fresh_dir
@@ -22,6 +22,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_results(df: DataFrame, results: Column, names: list[str]) -> DataFrame:
+    """``df`` with the fields ``names`` of a struct; they replace columns of the same name."""
+    held = spare_name(df, "_results")
+    others = [c for c in df.columns if c.lower() not in names]
+    return df.withColumn(held, results).select(*others, *[F.col(held)[n].alias(n) for n in names])
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """``rows`` with the columns of their group; ``groups`` has one row for each ``key``.
 
@@ -32,18 +47,18 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     values = [c for c in groups.columns if c != key]
+    hot_name, cold_name, deal_name = (spare_name(rows, n) for n in ("_hot", "_cold", "_deal"))
     is_hot = F.col(size) * F.lit(HOT_PARTS) >= F.lit(total)
-    hot = groups.where(is_hot).select(F.col(key), F.struct(*values).alias("_hot"))
-    cold = groups.where(~is_hot).select(F.col(key), F.lit(0).cast("bigint").alias("_deal"), F.struct(*values).alias("_cold"))
+    hot = groups.where(is_hot).select(F.col(key), F.struct(*values).alias(hot_name))
+    cold = groups.where(~is_hot).select(F.col(key), F.lit(0).cast("bigint").alias(deal_name), F.struct(*values).alias(cold_name))
     # Rows already served are dealt evenly by a number that meets no cold group.
-    dealt = F.when(F.col("_hot").isNull(), F.lit(0)).otherwise(F.lit(1) + F.abs(F.xxhash64(*rows.columns) % 1_000_003))
-    joined = (rows.join(F.broadcast(hot), key, "left").withColumn("_deal", dealt.cast("bigint"))
-              .join(cold, [key, "_deal"], "left"))
-    found = F.coalesce("_hot", "_cold")
+    dealt = F.when(F.col(hot_name).isNull(), F.lit(0)).otherwise(F.lit(1) + F.abs(F.xxhash64(*rows.columns) % 1_000_003))
+    joined = (rows.join(F.broadcast(hot), key, "left").withColumn(deal_name, dealt.cast("bigint"))
+              .join(cold, [key, deal_name], "left"))
+    found = F.coalesce(hot_name, cold_name)
     return joined.select(*[F.col(c) for c in rows.columns], *[found[c].alias(c) for c in values])
 
 
-
 def bounded_sample(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
     """All of ``df``, or a random sample of about ``rows`` rows where it has more."""
     total = df.count()

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import bounded_sample
+from tickflow.llm.groups import bounded_sample, with_results
 
 DIMENSIONS = 1 << 13
 CENTROIDS = 4
@@ -116,9 +116,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (cosine) and ``rejected`` (too far from every centroid)."""
+    """``docs`` with ``lang_pred``, ``score`` (cosine) and ``rejected`` (too far from every centroid).
+
+    The three replace columns of the same name.
+    """
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def name(texts: pd.Series) -> pd.DataFrame:
         names, score, rejected = model.nearest(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": score, "rejected": rejected})
-    return docs.withColumn("_named", name(F.col(text_col))).select(*docs.columns, "_named.*")
+    return with_results(docs, name(F.col(text_col)), ["lang_pred", "score", "rejected"])

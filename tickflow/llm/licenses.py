@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.groups import spare_name
+
 MIN_DICE = 0.8
 
 # Public wordings of licence notices, by SPDX identifier.
@@ -72,6 +74,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
         return F.array_compact(F.array(*[one(*t) for t in known]))
 
     found = F.array_sort(F.flatten(F.transform(bigrams, matches))) if known else F.array().cast("array<struct<d:double,license:string>>")
-    names = F.array_distinct(F.transform("_found", lambda m: m["license"]))
-    best = F.transform(names, lambda n: F.struct(n.alias("license"), F.abs(F.get(F.filter("_found", lambda m: m["license"] == n), F.lit(0))["d"]).alias("dice")))
-    return docs.withColumn("_found", found).withColumn("licenses", best).drop("_found")
+    held = spare_name(docs, "_found")
+    names = F.array_distinct(F.transform(held, lambda m: m["license"]))
+    best = F.transform(names, lambda n: F.struct(n.alias("license"), F.abs(F.get(F.filter(held, lambda m: m["license"] == n), F.lit(0))["d"]).alias("dice")))
+    return docs.withColumn(held, found).withColumn("licenses", best).drop(held)

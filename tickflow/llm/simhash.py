@@ -170,4 +170,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     found = near_duplicate_components(docs.select(row.alias("_row"), F.col(text_col)), "_row", text_col, shingle_words, radius)
     kept = found.where("_row = component_id").select(F.col("_row.id").alias("_id"), F.col("_row.hash").alias("_hash")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left_semi")
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]) & (F.xxhash64(docs[text_col]) == kept["_hash"]), "left_semi")

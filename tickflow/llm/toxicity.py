@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import bounded_sample
+from tickflow.llm.groups import bounded_sample, with_results
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (3, 4, 5, 6, 7, 8)
@@ -214,10 +214,20 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``spans``: offsets of the words tagged toxic."""
+    """``docs`` with ``score`` (0 to 1) and ``spans``: offsets of the words tagged toxic.
+
+    Null and empty texts are scored as texts without words. The two replace columns of
+    the same name.
+    """
     @F.pandas_udf("score double, spans array<struct<start:int,end:int,probability:double>>")
     def tag(texts: pd.Series) -> pd.DataFrame:
         totals, n_words, spans = zip(*map(model.tag, texts)) if len(texts) else ((), (), ())
         return pd.DataFrame({"score": model.document_score(np.array(totals, float), np.array(n_words, float)),
                              "spans": [[{"start": a, "end": b, "probability": p} for a, b, p in x] for x in spans]})
-    return docs.withColumn("_tagged", tag(F.col(text_col))).select(*docs.columns, "_tagged.score", "_tagged.spans")
+    return with_results(docs, tag(F.col(text_col)), ["score", "spans"])
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with the columns of ``docs``."""
+    row = F.struct(*docs.columns).alias("row")
+    return score(docs.select(row, F.col(text_col).alias("text")), model).where(F.col("score") < threshold).select("row.*")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import attach_groups, saved
+from tickflow.llm.groups import attach_groups, saved, spare_name
 
 MIN_REVISIT_BYTES = 100
 _END = "\r\n\r\n"
@@ -25,16 +25,17 @@ def resolve_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str
 
     Of pages with equal payloads of at least ``min_bytes`` bytes the smallest id is the
     response; a null payload is empty. Pages that repeat its id as well are responses too,
-    and pages without an id are larger than all others.
+    and pages without an id are larger than all others. The four replace columns of the same name.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    headers = pages.withColumn("payload_bytes", F.octet_length(payload).cast("bigint")).withColumn("payload_digest", F.sha2(payload, 256))
+    copies = spare_name(pages, "_copies")
+    headers = pages.drop("refers_to").withColumn("payload_bytes", F.octet_length(payload).cast("bigint")).withColumn("payload_digest", F.sha2(payload, 256))
     groups = saved(headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-                   .agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_n")), "payloads")
-    found = attach_groups(headers, groups.where("_n > 1"), "payload_digest", "_n")
-    revisit = F.col("_first").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("_first"))
+                   .agg(F.min(id_col).alias("refers_to"), F.count(F.lit(1)).alias(copies)), "payloads")
+    found = attach_groups(headers, groups.where(F.col(copies) > 1), "payload_digest", copies)
+    revisit = F.col("refers_to").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("refers_to"))
     return (found.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-            .withColumn("refers_to", F.when(revisit, F.col("_first"))).drop("_first", "_n"))
+            .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("refers_to"))).drop(copies))
 
 
 def _header(name: str, value: Column) -> Column:
