@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.operators import similarity as sim_ops
-from tickflow.plans import consumer, mapreduce, producer, quotes, similarity, sketches, streams
+from tickflow.plans import analysis, archive, consumer, mapreduce, producer, quotes, similarity, sketches, streams
 
 from .conftest import ODD, SF001
 
@@ -190,3 +190,34 @@ def test_explain_summary_ties_its_parts(spark):
     assert len({r.quote_id for r in rows}) == 1 and rows[0].rmse < rows[0].baseline_rmse
     walk = sorted(rows, key=lambda r: r.step)
     assert walk[0].start == walk[0].base and math.isclose(walk[-1].end, walk[-1].prediction, rel_tol=1e-6)
+
+
+def test_typed_archive_ticks_keep_every_element(spark, scratch):
+    # Made-up uploads: an old version, text that is not numeric, a repeated key and odd elements.
+    tick = '{"id":"a","id":"b","name":" N ","market_cap":" 12.5 ","total_volume":"n/a","market_cap_rank":3,"roi":{"times":2,"currency":"usd"},"atl_date":"2020-01-02T03:04:05Z","ath_date":"soon"}'
+    rows = [("k1", 0, "[]"), ("k1", 10, f"[{tick}, null, 7, {tick}]"), ("k0", 10, "[{}]"), ("k2", 5, "[{")]
+    uploads = spark.createDataFrame(rows, "object_key string, s long, content string")
+    uploads.select("object_key", F.timestamp_seconds("s").alias("uploaded_at"), "content").write.parquet(f"{scratch}/archive_objects.parquet")
+    got = archive.typed_archive_ticks(spark, scratch).orderBy("quote_id").collect()
+    assert [(r.object_key, r.pos) for r in got] == [("k0", 0), ("k1", 0), ("k1", 1), ("k1", 2), ("k1", 3)]
+    r = got[1]
+    assert (r.coin_id, r["name"], r.market_cap, r.total_volume, r.market_cap_rank) == ("b", " N ", 12.5, None, 3)
+    assert (r.roi.times, r.roi.currency, r.roi.percentage, r.ath_date) == (2.0, "usd", None, None) and r.atl_date.year == 2020
+    assert got[0].coin_id is got[2].coin_id is got[3].roi is None
+
+
+def test_archive_analysis_counts(spark):
+    got = {r.analysis: r for r in analysis.analyze_live_archive(spark, SF001).collect()}
+    ticks = archive.typed_archive_ticks(spark, SF001)
+    n, ids, names, cap = ticks.agg(F.count("*"), F.count("coin_id") - F.countDistinct("coin_id"),
+                                   F.countDistinct(F.coalesce("name", F.lit("\0"))), F.sum("market_cap")).first()
+    assert (got["noised_archive"].n_rows, got["reservoir_sample"].n_rows, got["market_cap_totals"].n_rows) == (n, 10, names)
+    assert abs(got["market_cap_totals"].value / cap - 1) < 1e-9 and got["similar_pairs"].n_rows >= n / 2
+    assert ids <= got["duplicate_ids"].n_rows <= ids + 10
+
+
+def test_streamed_scores_beat_the_mean(spark):
+    rows = streams.stream_score_market_caps(spark, SF001)
+    scored = rows.where("market_cap is not null")
+    error, mean = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("market_cap"), 2)), F.var_pop("market_cap")).first()
+    assert error < mean and rows.select("partition", "offset").distinct().count() == rows.count() > 0

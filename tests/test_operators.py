@@ -118,6 +118,34 @@ def test_bloom_duplicates_small(spark):
     assert got == [False, False, True, True, False]
 
 
+def test_rows_of_a_hot_coin_spread_over_tasks(spark):
+    rows = spark.range(3000).select(F.col("id").alias("quote_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("coin_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for flagged in (sketch.seen_before(rows), sketch.bloom_duplicates(rows)):
+            tasks = flagged.where("coin_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) < 300
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_density_covers_every_grid_point(spark):
+    df = spark.createDataFrame([(float(v),) for v in [*range(50), *[1e7] * 3]], "v double")
+    got = {r.i: r for r in profile.kde(df, "v", grid=40).collect()}
+    vals = [r.v for r in df.collect()]
+    mean = sum(vals) / len(vals)
+    h = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1)) * len(vals) ** -0.2
+    assert sorted(got) == list(range(40))
+    for r in got.values():
+        want = sum(math.exp(-0.5 * ((r.x - v) / h) ** 2) for v in vals) / (len(vals) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r.density, want, rel_tol=1e-9, abs_tol=1e-300)
+
+
 def test_bloom_duplicates_match_a_sequential_filter(spark):
     rng = random.Random(7)
     shape = sketch.BloomShape(capacity=60, error_rate=0.2)
@@ -217,8 +245,7 @@ def test_group_quartiles_split_into_value_ranges(spark):
     rows = [("hot", float(rng.randrange(2000))) for _ in range(3000)] + [("cold", float(v)) for v in (4, 1, 1, 9)]
     rows += [("mixed", rng.uniform(-1e6, 1e3)) for _ in range(400)]
     df = spark.createDataFrame(rows, "name string, total_volume double")
-    split = {r.name: r for r in profile.group_quartiles(df, rows_per_bucket=50).collect()}
-    whole = {r.name: r for r in profile.group_quartiles(df).collect()}
+    split = {r.name: r for r in profile.group_quartiles(df).collect()}
     for name in ("hot", "cold", "mixed"):
         vals = sorted(v for n, v in rows if n == name)
         for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
@@ -226,7 +253,7 @@ def test_group_quartiles_split_into_value_ranges(spark):
             lo = vals[math.floor(pos)]
             hi = vals[min(math.floor(pos) + 1, len(vals) - 1)]
             want = lo + (pos - math.floor(pos)) * (hi - lo)
-            assert math.isclose(split[name][q], want) and math.isclose(whole[name][q], want)
+            assert math.isclose(split[name][q], want)
         assert split[name].n == len(vals) and split[name]["min"] == vals[0] and split[name]["max"] == vals[-1]
 
 
@@ -255,7 +282,8 @@ def test_ordered_position_matches_row_number(spark):
     rows = [(random.Random(i).randrange(50), i % 3, i) for i in range(500)]
     rows += [(None, 0, 1000 + i) for i in range(5)]
     df = spark.createDataFrame(rows, "ts long, partition int, offset long")
-    got = rank.ordered_position(df, ("ts", "partition", "offset"), rows_per_bucket=60)
+    timed = df.withColumn("at", F.timestamp_seconds(F.col("ts") * 20))  # three values a minute
+    got = rank.ordered_position(timed, ("at", "partition", "offset"))
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
     want = {(t, p, o): i + 1 for i, (t, p, o) in enumerate(ordered)}
     assert {(r.ts, r.partition, r.offset): r.position for r in got.collect()} == want
@@ -292,8 +320,8 @@ def test_split_counts_and_determinism(spark):
     assert len(sa) == 1000 and sa == sb and sa != sc
 
 
-def test_split_cut_refines_large_buckets(spark, monkeypatch):
-    monkeypatch.setattr(sample, "_RANK_LIMIT", 3)
+def test_split_cut_ranks_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sample, "_LEVEL_BITS", 3)  # 64 buckets in all
     big = spark.range(3000).withColumnRenamed("id", "quote_id")
     got = sample.train_test_split(big, test_size=0.3, seed=1).where("split = 'test'").count()
     assert got == 900

@@ -66,12 +66,19 @@ def histogram(df: DataFrame, col: str = "market_cap", bins: int = 20) -> DataFra
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
+# exp(-z * z / 2) is exactly 0 in double precision beyond this many bandwidths.
+_REACH = 39.0
+# The values of a group are dealt to this many parts, so a hot group keeps many tasks busy.
+_GROUP_PARTS = 32
+
+
 def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density on a grid, with Scott's bandwidth ``h = s * n^(-1/5)``.
 
     The grid has ``grid`` points from ``min - cut*h`` to ``max + cut*h``. Equal values are
-    counted once with their multiplicity before the grid is exploded. Groups with fewer
-    than two values or no spread give no rows. Returns ``by..., i, x, density``.
+    counted once with their multiplicity, and a value meets only the grid points that it
+    contributes to. Groups with fewer than two values or no spread give no rows. Returns
+    ``by..., i, x, density``.
     """
     rows = df.where(F.col(col).isNotNull() & ~F.isnan(col)).select(*by, F.col(col).alias("v"))
     vals = rows.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
@@ -83,66 +90,67 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: f
     stats = stats.withColumn("h", h).select(
         *by, "n", "h", (F.col("_min") - cut * F.col("h")).alias("lo"), (F.col("_max") + cut * F.col("h")).alias("hi"))
     if by:
-        joined = vals.join(stats, on=list(by))
+        part = F.pmod(F.xxhash64("v"), F.lit(_GROUP_PARTS)).cast("int")
+        parts = stats.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_GROUP_PARTS - 1))))
+        joined = vals.withColumn("_part", part).join(parts, on=[*by, "_part"])
     else:
         joined = vals.select("v", "c", *[stats.select(c).scalar().alias(c) for c in ("n", "h", "lo", "hi")])
         joined = joined.where(F.col("n").isNotNull())
-    pts = joined.select(*by, "v", "c", "n", "h", "lo", "hi",
-                        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("i"))
+    step = (F.col("hi") - F.col("lo")) / (grid - 1)
     x = F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (grid - 1)
     z = (x - F.col("v")) / F.col("h")
-    contrib = F.col("c") * F.exp(-0.5 * z * z)
-    dens = pts.groupBy(*by, "i").agg(
-        F.first(x).alias("x"),
-        (F.sum(contrib) / (F.first("n") * F.first("h") * F.lit(_SQRT_2PI))).alias("density"))
-    return dens.select(*by, F.col("i").cast("int"), "x", "density")
+    nearest = F.floor((F.col("v") - F.col("lo") - _REACH * F.col("h")) / step)
+    furthest = F.ceil((F.col("v") - F.col("lo") + _REACH * F.col("h")) / step)
+    reached = F.sequence(F.greatest(F.lit(0), nearest).cast("int"), F.least(F.lit(grid - 1), furthest).cast("int"))
+    terms = (joined.select(*by, "v", "c", "h", "lo", "hi", F.explode(reached).alias("i"))
+             .select(*by, "i", (F.col("c") * F.exp(-0.5 * z * z)).alias("t")))
+    sums = terms.groupBy(*by, "i").agg(F.sum("t").alias("t"))
+    points = stats.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    density = F.coalesce("t", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))
+    return points.join(sums, on=[*by, "i"], how="left").select(*by, "i", x.alias("x"), density.alias("density"))
+
+
+# Value ranges per unit of log(1 + |v|): a range is about 0.1% wide.
+_RANGES = 1024
 
 
-def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume",
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
+def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume") -> DataFrame:
     """Per group: ``n, min, q1, median, q3, max`` with quantiles interpolated at ``(n-1)p``.
 
-    Equal values are counted once with their multiplicity. A group with more than
-    ``rows_per_bucket`` distinct values is cut into value ranges of equal width on a log
-    scale (at most 1024), so the running counts that locate the order statistics are computed per
-    (group, range) - bounded window partitions, however hot the group - and each range
-    starts from the total of the ranges below it, taken from a small table of range
-    counts.
+    Equal values are counted once with their multiplicity. The value alone gives its
+    range, of equal width on a log scale; ranges are counted per group, and only those
+    that hold a wanted order statistic are sorted.
     """
+    v = F.col("v")
+    # sign(v) * log(1 + |v|) increases with v.
     vals = (df.where(F.col(col).isNotNull() & ~F.isnan(col))
-            .groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    groups = vals.groupBy(by).agg(
-        F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.least(F.lit(1024), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("int").alias("_nb"))
-    # Ranges are equal-width after sign(v) * log(1 + |v|), an increasing map that spreads
-    # values spanning orders of magnitude, as volumes do, evenly over the ranges.
-    def squash(c):
-        return F.signum(c) * F.log1p(F.abs(c))
-
-    lo, hi = squash(F.col("min")), squash(F.col("max"))
-    width = (hi - lo) / F.col("_nb")
-    bucket = F.when((F.col("_nb") > 1) & (hi > lo), F.least(F.floor((squash(F.col("v")) - lo) / width),
-                                                             F.col("_nb") - 1)).otherwise(F.lit(0)).cast("int")
-    placed = vals.join(groups, on=by).select(by, "v", "c", "n", "min", "max", bucket.alias("_b"))
-    sizes = placed.groupBy(by, "_b").agg(F.sum("c").alias("_bn"))
-    # One row per (group, range): the ranges below each one give its starting count.
-    starts = sizes.select(by, "_b", F.coalesce(F.sum("_bn").over(
-        Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+            .groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("_b", F.floor(F.signum(v) * F.log1p(F.abs(v)) * _RANGES)))
+    ranges = vals.groupBy(by, "_b").agg(F.sum("c").alias("_n"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    group = Window.partitionBy(by)
+    below = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(by, "_b", "_n", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_start"),
+                           F.sum("_n").over(group).alias("n"), F.min("_lo").over(group).alias("min"), F.max("_hi").over(group).alias("max"))
+    quarters = ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
+    wanted = F.lit(False)
+    for p, _ in quarters:
+        k = F.floor((F.col("n") - 1) * p)
+        wanted = wanted | ((F.col("_start") <= k + 1) & (k < F.col("_start") + F.col("_n")))
     w = Window.partitionBy(by, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = placed.join(starts, on=[by, "_b"]).withColumn("_cum", F.col("_start") + F.sum("c").over(w))
+    ranked = vals.join(ranges.where(wanted), on=[by, "_b"]).withColumn("_cum", F.col("_start") + F.sum("c").over(w))
 
     def order_stat(k):
         # The k-th smallest value (0-based): the first distinct value whose cumulative count passes k.
         return F.min(F.when(F.col("_cum") > k, F.col("v")))
 
     aggs = [F.first("n").alias("n"), F.first("min").alias("min"), F.first("max").alias("max")]
-    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+    for p, name in quarters:
         pos = (F.col("n") - 1) * p
         aggs.append(order_stat(F.floor(pos)).alias(f"_{name}_lo"))
         aggs.append(order_stat(F.floor(pos) + 1).alias(f"_{name}_hi"))
     g = ranked.groupBy(by).agg(*aggs)
     out = [by, F.col("n").cast("bigint"), "min"]
-    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+    for p, name in quarters:
         pos = (F.col("n") - 1) * p
         f = pos - F.floor(pos)
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
@@ -154,10 +162,9 @@ def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume",
 def violin_density(df: DataFrame, by: str = "name", col: str = "total_volume", grid: int = 100,
                    cut: float = 2.0) -> DataFrame:
     """Per-group density (as :func:`kde`) plus ``width`` = density / the group's peak density."""
-    dens = kde(df, col, by=(by,), grid=grid, cut=cut)
-    peak = dens.groupBy(by).agg(F.max("density").alias("_peak"))
-    return (dens.join(peak, on=by).withColumn("width", F.col("density") / F.col("_peak"))
-            .select(by, "i", "x", "density", "width"))
+    # A group has no more than ``grid`` rows here.
+    peak = F.max("density").over(Window.partitionBy(by))
+    return kde(df, col, by=(by,), grid=grid, cut=cut).withColumn("width", F.col("density") / peak)
 
 
 def radar_profile(df: DataFrame, metrics: Sequence[str], by: str = "market_cap", k: int = 5,

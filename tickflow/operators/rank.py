@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,45 +38,18 @@ def ranked_page(df: DataFrame, snapshot: Sequence[str], by: str = "market_cap",
             .where((F.col(rank) > lo) & (F.col(rank) <= hi)))
 
 
-def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position",
-                     rows_per_bucket: int = 1_000_000) -> DataFrame:
+def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the global order of ``order`` (no gaps).
 
-    The first order column (numeric or timestamp) is cut into buckets at approximate
-    quantiles; rows are counted per bucket, the counts are accumulated over the small
-    bucket table, and each row's position is its bucket's start plus its rank inside the
-    bucket. No step moves all rows into one partition.
+    The first order column is a timestamp. Rows are counted per minute, the counts are
+    accumulated over the table of minutes, and each row's position is its minute's start
+    plus its rank inside the minute. Rows without a time come first. No step moves all
+    rows into one partition.
     """
-    first = order[0]
-    sort_key = "_pos_key"
-    is_time = df.schema[first].dataType.typeName().startswith("timestamp")
-    key = F.unix_micros(F.col(first)) if is_time else F.col(first)
-    data = df.withColumn(sort_key, key.cast("double"))
-    n = data.count()
-    n_buckets = max(1, -(-n // rows_per_bucket))
-    if n_buckets > 1:
-        # Any increasing cuts give the right positions; the error only bounds bucket sizes.
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(data.approxQuantile(sort_key, probs, min(0.001, 0.1 / n_buckets))))
-    else:
-        cuts = []
-    if cuts:
-        splits = [float("-inf")] + cuts + [float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=sort_key, outputCol="_bucket",
-                              handleInvalid="keep").transform(data)
-        # Ascending order puts nulls first, so null keys form a bucket before all others.
-        bucketed = bucketed.withColumn("_bucket", F.when(F.col(sort_key).isNull(), F.lit(-1.0))
-                                       .otherwise(F.col("_bucket")))
-    else:
-        bucketed = data.withColumn("_bucket", F.lit(0.0))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: accumulate the counts to get each bucket's start.
-    starts = counts.withColumn(
-        "_start", F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    ).fillna(0, subset=["_start"]).drop("_n")
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc() for c in order])
-    # One row per bucket: adaptive execution broadcasts it while it is small.
-    return (bucketed.join(starts, on="_bucket")
-            .withColumn(position, (F.col("_start") + F.row_number().over(w)).cast("bigint"))
-            .drop("_bucket", "_start", sort_key))
-
+    data = df.withColumn("_minute", F.coalesce(F.floor(F.unix_micros(order[0]) / 60_000_000), F.lit(-(1 << 62))))
+    counts = data.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_minute", F.coalesce(before, F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_minute").orderBy(*[F.col(c).asc() for c in order]))
+    return (data.join(starts, on="_minute").withColumn(position, (F.col("_start") + rank).cast("bigint"))
+            .drop("_minute", "_start"))

@@ -99,7 +99,9 @@ def clean_metrics(ticks: DataFrame, label: str = "name", metrics: Sequence[str]
     finite decimal number; a number's text always passes that rule - and returns the
     metrics as DOUBLE.
     """
-    out = ticks.select(*keep, F.col(label), *[J.decimal_text_to_double(F.col(m)).alias(m) for m in metrics])
+    # Behind a generator the filter reads finished values; it would repeat the JSON parse otherwise.
+    row = F.struct(F.col(label), *[J.decimal_text_to_double(F.col(m)).alias(m) for m in metrics])
+    out = ticks.select(*keep, F.inline(F.array(row)))
     cond = F.col(label).isNotNull()
     for m in metrics:
         cond = cond & F.col(m).isNotNull()

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.hashing import fresh_seed, hash_bits52
 
-# A bucket of the split is ranked row by row once it holds no more rows than this.
-_RANK_LIMIT = 200_000
-_LEVEL_BITS = 10
+# The 52-bit hashes are cut into 2 ** 16 buckets, and the bucket of the cut into as many again.
+_LEVEL_BITS = 16
+_LEVELS = 2
 
 
 def reservoir_sample(df: DataFrame, k: int = 10, row_key: str = "quote_id", seed: int | None = None) -> DataFrame:
@@ -34,14 +34,14 @@ def reservoir_sample(df: DataFrame, k: int = 10, row_key: str = "quote_id", seed
 def split_cut(df: DataFrame, test_size: float, row_key: str, seed: int) -> tuple[int, object] | None:
     """The ``ceil(test_size * n)``-th smallest ``(hash, row_key)`` pair of the ``n`` rows of ``df``.
 
-    Refines a 1024-way histogram of the 52-bit hash, level by level, inside the bucket
-    holding the cut; only bucket counts reach the driver, the first level's counts also
-    give ``n``, and the last bucket is ranked once it holds at most ``_RANK_LIMIT`` rows.
+    Counts rows per bucket of their hash, then per bucket inside the one that holds the
+    cut, and ranks the rows of the last bucket: one in four billion. Only bucket counts
+    reach the driver, at most 65,536 a level; the first level's also give ``n``.
     """
     data = df.select(F.col(row_key), hash_bits52(seed, F.col(row_key)).alias("_h"))
     lo, shift, need = 0, 52, None
-    while True:
-        shift = max(0, shift - _LEVEL_BITS)
+    for _ in range(_LEVELS):
+        shift -= _LEVEL_BITS
         width = 1 << (shift + _LEVEL_BITS)
         part = data.where((F.col("_h") >= lo) & (F.col("_h") < lo + width))
         counts = part.groupBy(F.shiftright("_h", shift).alias("_b")).count().orderBy("_b").collect()
@@ -52,16 +52,15 @@ def split_cut(df: DataFrame, test_size: float, row_key: str, seed: int) -> tuple
         total = 0
         for row in counts:
             if total + row["count"] >= need:
-                bucket, in_bucket = row["_b"], row["count"]
+                bucket = row["_b"]
                 break
             total += row["count"]
         need -= total
         lo = bucket << shift
-        if in_bucket <= _RANK_LIMIT or shift == 0:
-            inside = data.where(F.shiftright("_h", shift) == bucket)
-            ranked = inside.withColumn("_r", F.row_number().over(Window.orderBy("_h", row_key)))
-            cut = ranked.where(F.col("_r") == need).select("_h", row_key).first()
-            return cut["_h"], cut[row_key]
+    inside = data.where(F.shiftright("_h", shift) == bucket)
+    ranked = inside.withColumn("_r", F.row_number().over(Window.orderBy("_h", row_key)))
+    cut = ranked.where(F.col("_r") == need).select("_h", row_key).first()
+    return cut["_h"], cut[row_key]
 
 
 def train_test_split(df: DataFrame, test_size: float = 0.2, row_key: str = "quote_id", seed: int = 42,

@@ -6,11 +6,12 @@ flags follow from first-seen positions without a sequential pass:
 
 1. the first position of every key (a grouped ``min``),
 2. the first position at which each bit is set (a grouped ``min`` over the keys' bits),
-3. a key is *ready* once the last of its bits is set; a row is flagged when it comes
-   after its key's ready position.
+3. a key's first row is flagged when all of its bits were set before it; every later row
+   of the key is flagged.
 
 Every step is an aggregation over distinct keys or bits, which map-side combine keeps
-small however hot a key is.
+small however hot a key is. Rows meet only the first rows that stay unflagged, on key and
+position together, so the rows of a hot key spread over all tasks.
 """
 
 from __future__ import annotations
@@ -74,18 +75,16 @@ def bloom_probe(df: DataFrame, bloom: DataFrame, key: str = "coin_id", shape: Bl
     return hits.groupBy(key).agg((F.count("_set") == shape.slices).alias(out))
 
 
-def bloom_duplicates(df: DataFrame, key: str = "coin_id", order: str = "quote_id",
-                     shape: BloomShape = BloomShape(), out: str = "is_duplicate",
-                     prior: DataFrame | None = None) -> DataFrame:
-    """Flag, in ``order``, each row whose key the filter already reports as seen.
+def first_occurrences(df: DataFrame, key: str = "coin_id", order: str = "quote_id",
+                      shape: BloomShape = BloomShape(), prior: DataFrame | None = None) -> DataFrame:
+    """One row per non-null key: its first ``order``, ``n_rows``, and ``in_filter``.
 
-    Rows with a null key are dropped. A row whose key occurred earlier is always
-    flagged; a first occurrence is flagged only when earlier keys set all its bits.
+    ``in_filter`` tells whether the filter already reports the key at its first row.
     ``prior`` optionally holds bits set before this input (``slice, bit``), as kept by a
     stream between batches.
     """
-    rows = df.where(F.col(key).isNotNull())
-    first = rows.groupBy(key).agg(F.min(order).alias("_first"))
+    first = (df.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("n_rows")))
     bits = key_bits(first, key, shape)
     bit_first = bits.groupBy("slice", "bit").agg(F.min("_first").alias("_bit_first"))
     bits = bits.join(bit_first, on=["slice", "bit"])
@@ -94,17 +93,33 @@ def bloom_duplicates(df: DataFrame, key: str = "coin_id", order: str = "quote_id
         bits = (bits.join(F.broadcast(prior.select("slice", "bit").withColumn("_prior", F.lit(True))),
                           on=["slice", "bit"], how="left")
                 .withColumn("_bit_first", F.when(F.col("_prior").isNull(), F.col("_bit_first"))))
-    # max ignores nulls: a key whose bits were all set before gets a null ready position.
-    ready = bits.groupBy(key).agg(F.max("_bit_first").alias("_ready"))
-    flag = F.col("_ready").isNull() | (F.col(order) > F.col("_ready"))
-    return rows.join(ready, on=key).withColumn(out, flag).drop("_ready")
+    # A bit that the key itself is the first to set has the key's own first position.
+    own = F.coalesce(F.max(F.col("_bit_first") == F.col("_first")), F.lit(False))
+    return bits.groupBy(key).agg(F.first("_first").alias(order), F.first("n_rows").alias("n_rows"), (~own).alias("in_filter"))
+
+
+def _flag_all_but(rows: DataFrame, unflagged: DataFrame, key: str, order: str, out: str) -> DataFrame:
+    found = rows.join(unflagged.select(key, order, F.lit(False).alias("_flag")), on=[key, order], how="left")
+    return found.select(*rows.columns, F.coalesce("_flag", F.lit(True)).alias(out))
+
+
+def bloom_duplicates(df: DataFrame, key: str = "coin_id", order: str = "quote_id",
+                     shape: BloomShape = BloomShape(), out: str = "is_duplicate",
+                     prior: DataFrame | None = None) -> DataFrame:
+    """Flag, in ``order``, each row whose key the filter already reports as seen.
+
+    Rows with a null key are dropped. A row whose key occurred earlier is always
+    flagged; a first occurrence is flagged only when earlier keys, or ``prior``, set all
+    its bits (see :func:`first_occurrences`).
+    """
+    firsts = first_occurrences(df, key, order, shape, prior)
+    return _flag_all_but(df.where(F.col(key).isNotNull()), firsts.where(~F.col("in_filter")), key, order, out)
 
 
 def seen_before(df: DataFrame, key: str = "coin_id", order: str = "quote_id", out: str = "is_repeat") -> DataFrame:
     """Exact flags: true when a row with a smaller ``order`` has the same non-null key."""
     rows = df.where(F.col(key).isNotNull())
-    first = rows.groupBy(key).agg(F.min(order).alias("_first"))
-    return rows.join(first, on=key).withColumn(out, F.col(order) > F.col("_first")).drop("_first")
+    return _flag_all_but(rows, rows.groupBy(key).agg(F.min(order).alias(order)), key, order, out)
 
 
 def fm_distinct(df: DataFrame, key: str = "coin_id", by: tuple[str, ...] = ()) -> DataFrame:

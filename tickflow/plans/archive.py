@@ -7,12 +7,13 @@ and exploded, one row per tick, keeping each tick's position in its array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import json as J
-from tickflow.operators import records
+from tickflow.operators import rank, records
 from tickflow.plans.consumer import drained
+from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_table
 from tickflow.sources.topic import Topic
 
@@ -102,6 +103,59 @@ def live_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_contents(latest, keep=("object_key",), metrics=("market_cap",))
 
 
+_VALUES = (
+    "current_price", "market_cap", "market_cap_rank", "fully_diluted_valuation", "total_volume", "high_24h", "low_24h",
+    "price_change_24h", "price_change_percentage_24h", "market_cap_change_24h", "market_cap_change_percentage_24h",
+    "circulating_supply", "total_supply", "max_supply", "ath", "ath_date", "atl", "atl_date")
+
+
+def _time(text: Column) -> Column:
+    """UTC time of ISO text; null for anything else."""
+    iso = F.when(text.rlike(r"^\s*\d{4}-\d"), F.trim(text))
+    return F.coalesce(F.concat(iso, F.lit("Z")).try_cast("timestamp"), iso.try_cast("timestamp"))
+
+
+def typed_ticks(objects: DataFrame) -> DataFrame:
+    """Every array element of ``objects (object_key, uploaded_at, content)`` as a typed tick.
+
+    ``quote_id`` increases with upload time, object key and position: the upload's place
+    among all uploads, times 2^32, plus the position. Numbers may come as numeric text;
+    whatever a column cannot hold is null.
+    """
+    headers = rank.ordered_position(objects.select("object_key", "uploaded_at"), ("uploaded_at", "object_key"), "_upload")
+    rows = records.explode_json_array(objects, "content", keep=("object_key", "uploaded_at"))
+    el, roi = F.col("el"), J.element_field(F.col("el"), "roi")
+
+    def typed(f: str) -> Column:
+        text = J.variant_text(J.element_field(el, f))
+        if f.endswith("_date"):
+            return _time(text)
+        number = J.decimal_text_to_double(text)
+        return number.try_cast("int") if f == "market_cap_rank" else number
+    roi_fields = F.struct(J.numeric(J.element_field(el, "roi.times")).alias("times"),
+                          J.variant_text(J.element_field(el, "roi.currency")).alias("currency"),
+                          J.numeric(J.element_field(el, "roi.percentage")).alias("percentage"))
+    ticks = rows.select(
+        "object_key", "uploaded_at", F.col("pos").cast("int").alias("pos"),
+        *[J.variant_text(J.element_field(el, f)).alias(c) for f, c in (("id", "coin_id"), ("symbol", "symbol"), ("name", "name"))],
+        *[typed(f).alias(f) for f in _VALUES],
+        F.when(F.schema_of_variant(roi).startswith("OBJECT"), roi_fields).alias("roi"),
+        _time(J.variant_text(J.element_field(el, "last_updated"))).alias("last_updated"))
+    # One row per upload: small next to its ticks.
+    numbered = ticks.join(headers, on=["object_key", "uploaded_at"])
+    return numbered.select((F.shiftleft("_upload", 32) + F.col("pos")).alias("quote_id"), *ticks.columns)
+
+
+def typed_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live archive as a table of typed ticks, written once for every analysis to read."""
+    latest = archive_objects(spark, data_dir).groupBy("object_key").agg(
+        F.max("uploaded_at").alias("uploaded_at"), F.max_by("content", "uploaded_at").alias("content"))
+    ticks = typed_ticks(latest)
+    path = fresh_dir(spark, "typed-ticks")
+    ticks.write.parquet(path)
+    return spark.read.schema(ticks.schema).parquet(path)
+
+
 ARCHIVE_TOPIC_RECONCILIATION_SQL = """
 WITH t AS (SELECT json_extract_string(CAST(decode(value) AS JSON), '$.id') AS id, COUNT(*) AS n_topic
            FROM messages GROUP BY 1),

@@ -23,7 +23,7 @@ from tickflow.sources.topic import Topic
 METRICS = ("current_price", "market_cap", "total_volume", "price_change_24h")
 
 # Clean rows in SQL: the same rule as :func:`tickflow.operators.records.clean_metrics`.
-_NUM = """CASE
+NUMBER_SQL = """CASE
   WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
     THEN CAST(json_extract_string(j, '$.{f}') AS DOUBLE)
   WHEN json_type(j, '$.{f}') = 'VARCHAR'
@@ -35,10 +35,10 @@ END"""
 CLEAN_SQL = f"""
 WITH m AS (SELECT topic, partition, "offset", timestamp, CAST(decode(value) AS JSON) AS j FROM messages),
 p AS (SELECT topic, partition, "offset", timestamp, json_extract_string(j, '$.name') AS name,
-             {_NUM.format(f='current_price')} AS current_price,
-             {_NUM.format(f='market_cap')} AS market_cap,
-             {_NUM.format(f='total_volume')} AS total_volume,
-             {_NUM.format(f='price_change_24h')} AS price_change_24h
+             {NUMBER_SQL.format(f='current_price')} AS current_price,
+             {NUMBER_SQL.format(f='market_cap')} AS market_cap,
+             {NUMBER_SQL.format(f='total_volume')} AS total_volume,
+             {NUMBER_SQL.format(f='price_change_24h')} AS price_change_24h
       FROM m),
 clean AS (SELECT * FROM p WHERE name IS NOT NULL
           AND isfinite(current_price) AND isfinite(market_cap)

@@ -42,6 +42,8 @@ class Fitted:
 
 
 _FITTED: dict[tuple, Fitted] = {}
+# Shapley tables written so far; each lies beside its model.
+_EXPLAINED: set[str] = set()
 
 
 def _version(spark: SparkSession, data_dir: str) -> tuple:
@@ -76,6 +78,11 @@ def _load(spark: SparkSession, fitted: Fitted) -> tuple[DataFrame, RandomForestR
     return spark.read.parquet(fitted.split_path), RandomForestRegressionModel.load(fitted.model_path)
 
 
+def fitted_forest(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> RandomForestRegressionModel:
+    """The saved forest of the archive, fitted first where that has not been done."""
+    return RandomForestRegressionModel.load(fit(spark, data_dir, spec).model_path)
+
+
 def train_test_split_rows(spark: SparkSession, data_dir: str, spec: ForestSpec = ForestSpec()) -> DataFrame:
     """Seeded, disjoint 80/20 split of the regression rows with exactly ceil(0.2 n) test rows."""
     rows = regression_rows(spark, data_dir)
@@ -124,8 +131,7 @@ def _explained(spark: SparkSession, data_dir: str, spec: ForestSpec) -> str:
     """Compute the Shapley table of the test rows once per fitted model and write it beside the model."""
     fitted = fit(spark, data_dir, spec)
     path = fitted.model_path.rsplit("/", 1)[0] + "/shapley"
-    key = (spark.sparkContext.applicationId, data_dir, spec, "shapley")
-    if key not in _FITTED:
+    if path not in _EXPLAINED:
         split, forest = _load(spark, fitted)
         thresholds = model.split_thresholds(spark, fitted.model_path, len(spec.features))
         background = sample.reservoir_sample(split.where("split = 'train'"), k=spec.background,
@@ -133,7 +139,7 @@ def _explained(spark: SparkSession, data_dir: str, spec: ForestSpec) -> str:
         shap = explain.shapley_values(spark, forest, split.where("split = 'test'"), background, spec.features,
                                       thresholds, key="quote_id")
         shap.write.parquet(path)
-        _FITTED[key] = fitted
+        _EXPLAINED.add(path)
     return path
 
 
@@ -167,5 +173,5 @@ def explain_market_cap_model(spark: SparkSession, data_dir: str, spec: ForestSpe
     imp = explain.shap_importance(shap)
     walk = _first_walk(shap).select("feature", "quote_id", "step", "phi", "start", "end", "base", "prediction")
     metrics = forest_holdout_error(spark, data_dir, spec)
-    cols = [metrics.select(c).scalar().alias(c) for c in metrics.columns]
-    return imp.join(walk, on="feature").select("*", *cols).orderBy("rank")
+    row = metrics.select(F.struct(*metrics.columns)).scalar().alias("_metrics")
+    return imp.join(walk, on="feature").select("*", row).select("*", "_metrics.*").drop("_metrics").orderBy("rank")

@@ -7,7 +7,7 @@ tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timefn import utc_day
@@ -254,3 +254,59 @@ def reservoir_sample_quotes(spark: SparkSession, data_dir: str, k: int = 10, see
                                 k=k, row_key="quote_id", seed=seed)
     return s
 
+
+
+# --- daily tables ------------------------------------------------------------------------
+
+DAILY_PRICE_BARS_SQL = """
+SELECT coin_id, CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       FIRST(current_price ORDER BY polled_at, quote_id) AS open, MAX(current_price) AS high, MIN(current_price) AS low,
+       LAST(current_price ORDER BY polled_at, quote_id) AS close, LAST(total_volume ORDER BY polled_at, quote_id) AS volume,
+       COUNT(*) AS n_ticks
+FROM quotes WHERE coin_id IS NOT NULL AND current_price IS NOT NULL AND NOT isnan(current_price)
+GROUP BY ALL
+"""
+
+
+def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close price of each coin and UTC day, with the closing tick's volume.
+
+    All columns come from one aggregation, which runs inside the map tasks first.
+    """
+    at = F.struct("polled_at", "quote_id")
+    return (quotes(spark, data_dir).where("coin_id is not null and current_price is not null and not isnan(current_price)")
+            .groupBy("coin_id", utc_day(F.col("polled_at")).alias("day"))
+            .agg(F.min_by("current_price", at).alias("open"), F.max("current_price").alias("high"),
+                 F.min("current_price").alias("low"), F.max_by("current_price", at).alias("close"),
+                 F.max_by("total_volume", at).alias("volume"), F.count(F.lit(1)).alias("n_ticks")))
+
+
+MARKET_SIZE_BY_DAY_SQL = """
+WITH q AS (SELECT coin_id, quote_id, polled_at, market_cap, CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day FROM quotes
+           WHERE coin_id IS NOT NULL AND market_cap > 0 AND NOT isnan(market_cap)),
+days AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM q),
+known AS (SELECT days.day, coin_id, LAST(market_cap ORDER BY polled_at, quote_id) AS cap
+          FROM days JOIN q ON q.day <= days.day GROUP BY days.day, coin_id)
+SELECT day, COUNT(*) AS n_coins, SUM(cap) AS total_cap, FIRST(coin_id ORDER BY cap DESC, coin_id) AS leader,
+       MAX(cap) / SUM(cap) AS leader_share
+FROM known GROUP BY day
+"""
+
+
+def market_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of coins, their total market cap and the leader's share at the end of each UTC day.
+
+    A coin counts with its latest known cap until a later day brings a new one, so the
+    rows to add up are one per coin and day, however often a coin is polled.
+    """
+    known = quotes(spark, data_dir).where("coin_id is not null and market_cap > 0 and not isnan(market_cap)")
+    daily = (known.groupBy("coin_id", utc_day(F.col("polled_at")).alias("day"))
+             .agg(F.max_by("market_cap", F.struct("polled_at", "quote_id")).alias("cap")))
+    last_day = known.agg(F.max(utc_day(F.col("polled_at")))).scalar()
+    next_day = F.lead("day").over(Window.partitionBy("coin_id").orderBy("day"))
+    carried = (daily.select("coin_id", "cap", "day", F.coalesce(F.date_sub(next_day, 1), last_day).alias("until"))
+               .select("coin_id", "cap", F.explode(F.sequence("day", "until")).alias("day")))
+    total = carried.groupBy("day").agg(F.count(F.lit(1)).alias("n_coins"), F.sum("cap").alias("total_cap"),
+                                       F.min(F.struct((-F.col("cap")).alias("minus"), "coin_id")).alias("_top"))
+    return total.select("day", "n_coins", "total_cap", F.col("_top.coin_id").alias("leader"),
+                        (-F.col("_top.minus") / F.col("total_cap")).alias("leader_share"))

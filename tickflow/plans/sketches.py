@@ -68,14 +68,12 @@ FROM c
 
 def bloom_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the filter flags a first occurrence, against exact repeats."""
-    flags = bloom_flags(spark, data_dir)
-    c = flags.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("coin_id").alias("n_first"),
-                  F.count_if("is_duplicate").alias("n_flagged"))
-    return c.select(
-        "n_rows", "n_first", (F.col("n_rows") - F.col("n_first")).alias("n_repeats"), "n_flagged",
-        (F.col("n_flagged") - (F.col("n_rows") - F.col("n_first"))).alias("n_false"),
-        F.when(F.col("n_first") > 0,
-               (F.col("n_flagged") - (F.col("n_rows") - F.col("n_first"))) / F.col("n_first")).alias("fp_rate"))
+    firsts = sketch.first_occurrences(quotes(spark, data_dir), key="coin_id", order="quote_id", shape=SHAPE)
+    c = firsts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_first"),
+                   F.count_if("in_filter").alias("n_false"))
+    n_repeats = F.col("n_rows") - F.col("n_first")
+    return c.select("n_rows", "n_first", n_repeats.alias("n_repeats"), (n_repeats + F.col("n_false")).alias("n_flagged"),
+                    "n_false", F.when(F.col("n_first") > 0, F.col("n_false") / F.col("n_first")).alias("fp_rate"))
 
 
 BLOOM_PROBE_MEMBERSHIP_SQL = f"""
