@@ -234,3 +234,39 @@ def test_license_notices(spark, docs, empty):
     got = licenses.scan_licenses(spark.createDataFrame(rows, "text string")).collect()
     assert [[m.license for m in r.licenses] for r in got] == [["MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], []]
     assert licenses.scan_licenses(docs).where(F.size("licenses") > 0).count() == 0 and licenses.scan_licenses(empty).count() == 0
+
+
+def test_license_notices_inside_other_text(spark):
+    # Made-up texts around public licence wordings.
+    full = licenses.all_templates()
+    comment = "\n".join(f" * {line}" for line in full["MIT"][-1].splitlines() if line)
+    gpl3 = ("frog.c - jumps. This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. Bye.")
+    texts = {
+        "Copyright 2021 Jane Doe. Released under the MIT License.": "MIT",
+        f"int a;\n{comment}\nint b;": "MIT",
+        gpl3: "GPL-3.0",
+        "some words before " * 50 + full["AGPL-3.0"][-1] + " and words after" * 50: "AGPL-3.0",
+        "The license of the software is free for you to use.": None,
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.licenses[0].license if r.licenses else None for r in got] == list(texts.values())
+    assert [r.licenses[0].dice for r in got if r.licenses] == [1, 1, 1, 1]
+
+
+def test_best_passage_equals_brute_force(spark):
+    r = np.random.default_rng(5)
+    template = "a b c d a b e f g"
+    texts = [" ".join(r.choice(list("abcdefgxy"), 4)) + " a b c " + " ".join(r.choice(list("dxab"), 4)) + " b e f g x a" for _ in range(60)]
+
+    def pairs(w):
+        return set(zip(w, w[1:]))
+
+    def best(w):
+        t = pairs(template.split())
+        dice = [2 * len(p & t) / (len(p) + len(t)) for i in range(len(w)) for j in range(i + 2, len(w) + 1) for p in [pairs(w[i:j])]]
+        return max(dice)
+    got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), templates={"T": [template]}, min_dice=0.8).collect()
+    want = [best(t.split()) for t in texts]
+    assert [r.licenses[0].dice if r.licenses else 0 for r in got] == pytest.approx([d if d >= 0.8 else 0 for d in want])
+    assert any(d >= 0.8 for d in want) and any(d < 0.8 for d in want)
