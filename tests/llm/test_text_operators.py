@@ -270,3 +270,10 @@ def test_best_passage_equals_brute_force(spark):
     want = [best(t.split()) for t in texts]
     assert [r.licenses[0].dice if r.licenses else 0 for r in got] == pytest.approx([d if d >= 0.8 else 0 for d in want])
     assert any(d >= 0.8 for d in want) and any(d < 0.8 for d in want)
+
+
+def test_repeated_words_hide_no_license_notice(spark):
+    # Made-up lines with far more words than distinct bigrams.
+    rows = [("Released under the MIT License. " * 40,), ("This work is licensed under the GNU " + "so " * 300 + "General Public License, version 3.",)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "text string")).collect()
+    assert [(r.licenses[0].license, r.licenses[0].dice) for r in got] == [("MIT", 1.0), ("GPL-3.0", pytest.approx(20 / 24))]
