@@ -169,6 +169,17 @@ def test_toxicity(docs, empty):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_rare_toxic_texts_are_all_learned_from(spark):
+    # Made-up words stand for insults; 1 % of the texts are toxic.
+    r = np.random.default_rng(6)
+    rows = [(" ".join(r.choice(["sun", "rain", "tree", "river", "stone"], 12)), 0) for _ in range(5940)]
+    rows += [(f"{t} {'grobnik' if i % 2 else 'zulmask'}", 1) for i, (t, _) in enumerate(rows[:60])]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), sample_docs=600)
+    texts = ["sun grobnik rain", "tree zulmask", "sun rain tree"]
+    got = toxicity.score(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert [x.score >= 0.5 for x in got] == [True, True, False]
+
+
 def test_marginals_equal_brute_force():
     from itertools import product
 

@@ -59,6 +59,26 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     return joined.select(*[F.col(c) for c in rows.columns], *[found[c].alias(c) for c in values])
 
 
+def balanced_sample(df: DataFrame, key: str, rows: int, least: int = 100) -> tuple[DataFrame, dict]:
+    """All of ``df``, or a random sample of about ``rows`` rows, and how many rows each sampled one stands for.
+
+    Groups of equal ``key`` share the sample evenly: small ones are taken whole, and none
+    gets fewer than about ``least`` rows if it has them.
+    """
+    sizes = {r[key]: r["count"] for r in df.groupBy(key).count().collect()}
+    left, level = rows, max(sizes.values(), default=0)
+    if sum(sizes.values()) > rows:
+        for i, n in enumerate(sorted(sizes.values())):
+            level = left / (len(sizes) - i)
+            if n > level:
+                break
+            left -= n
+    level = max(level, least)
+    shares = {k: min(1.0, level / n) for k, n in sizes.items()}
+    sample = df if min(shares.values(), default=1.0) == 1 else df.sampleBy(key, shares, seed=1)
+    return sample, {k: 1 / share for k, share in shares.items()}
+
+
 def bounded_sample(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
     """All of ``df``, or a random sample of about ``rows`` rows where it has more."""
     total = df.count()

@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import bounded_sample, with_results
+from tickflow.llm.groups import balanced_sample, with_results
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (3, 4, 5, 6, 7, 8)
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 8000
 _SEGMENT = 64
 _FIT_STEPS = 60
 
@@ -33,26 +33,34 @@ def features(word: str) -> list[str]:
     return [word, *[word[:k] + "*" for k in _BEGINNINGS if len(word) > k]]
 
 
-def telling_features(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
+def telling_features(texts: list[set[str]], toxic: np.ndarray, clean_weight: float = 1.0) -> list[str]:
     """Features that mark toxic documents.
 
-    Kept where chance (a Chernoff bound over all features) cannot explain the count.
+    Kept where chance (a Chernoff bound over all features) cannot explain the count, and
+    most documents with the feature are toxic if a clean one counts ``clean_weight`` times.
     """
     share = toxic.mean() if len(toxic) else 0
     if not 0 < share < 1:
         return []
-    inside, overall = Counter(), Counter()
-    for words in (w for w, bad in zip(texts, toxic) if bad):
-        inside.update({f for w in words for f in features(w)})
-    doubt = np.log(len(inside) + 1) + 3
-    # A feature of toxic documents only has a chance of at most share ** n.
-    names = {f: n for f, n in inside.items() if n * np.log(1 / share) > doubt}
+    names, overall, total, doubt = {}, Counter(), 0, 0.0
+    # One length of beginnings at a time: most features are rare, and all at once fill the memory.
+    for k in (None, *_BEGINNINGS):
+        inside = Counter()
+        for words in (w for w, bad in zip(texts, toxic) if bad):
+            inside.update(words if k is None else {w[:k] + "*" for w in words if len(w) > k})
+        total += len(inside)
+        doubt = np.log(total + 1) + 3
+        # A feature of toxic documents only has a chance of at most share ** n.
+        names.update({f: n for f, n in inside.items() if n * np.log(1 / share) > doubt})
+    names = {f: n for f, n in names.items() if n * np.log(1 / share) > doubt}
+    known = {w: found for w in set().union(*texts) if (found := [f for f in features(w) if f in names])}
     for words in texts:
-        overall.update({f for w in words for f in features(w) if f in names})
+        overall.update({f for w in words if w in known for f in known[w]})
     a, n = np.array(list(names.values()), float), np.array([overall[f] for f in names], float)
     rate = np.clip(a / n, 1e-9, 1 - 1e-9)
     gap = rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))
-    return [f for f, keep in zip(names, (rate > max(0.5, share)) & (n * gap > doubt)) if keep]
+    mostly = (a > clean_weight * (n - a)) & (rate > share)
+    return [f for f, keep in zip(names, mostly & (n * gap > doubt)) if keep]
 
 
 class ToxicityModel:
@@ -135,8 +143,8 @@ def _segments(docs: list[list[int]]) -> np.ndarray:
     return out
 
 
-def _segment_marginals(e: np.ndarray, real: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """P(tag 1) of every word of all segments at once, and expected counts of tag pairs."""
+def _segment_marginals(e: np.ndarray, real: np.ndarray, follow: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """P(tag 1) of every word of all segments at once, and expected weighted counts of tag pairs."""
     rows, length = e.shape
     step, emit = np.exp(follow), np.exp(np.clip(e, -50, 50))
     forward, back = np.empty((length, rows, 2)), np.ones((length, rows, 2))
@@ -158,16 +166,21 @@ def _segment_marginals(e: np.ndarray, real: np.ndarray, follow: np.ndarray) -> t
     for t in range(1, length):
         ahead = back[t] * np.column_stack([np.ones(rows), emit[:, t]])
         pairs = forward[t - 1][:, :, None] * step * ahead[:, None, :]
-        expected += (pairs / pairs.sum(axis=(1, 2), keepdims=True))[real[:, t]].sum(axis=0)
+        expected += ((weight * real[:, t] / pairs.sum(axis=(1, 2)))[:, None, None] * pairs).sum(axis=0)
     return p, expected
 
 
-def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
-    """Model fitted to a sample of labelled texts; scores are near 0 if one class is missing."""
+def fit(texts: Iterable[str | None], toxic: Iterable[int], clean_weight: float = 1.0) -> ToxicityModel:
+    """Model fitted to a sample of labelled texts; scores are near 0 if one class is missing.
+
+    A clean text stands for ``clean_weight`` times as many texts as a toxic one.
+    """
     texts, toxic = list(texts), np.array(list(toxic), bool)
+    weight = np.where(toxic, 1.0, clean_weight)
+    weight = weight / (weight.mean() if len(weight) else 1)
     docs = [[sys.intern(w) for w in _WORD.findall((t or "").lower())] for t in texts]
     model = ToxicityModel()
-    names = telling_features([set(d) for d in docs], toxic)
+    names = telling_features([set(d) for d in docs], toxic, clean_weight)
     number = {f: i for i, f in enumerate(names)}
     if names:
         types = {w: i for i, w in enumerate({w for d in docs for w in d})}
@@ -176,19 +189,20 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
         marked = np.zeros(len(types), bool)
         marked[word] = True
         seg = _segments([[types[w] for w in d] for d in docs])
-        bad = np.repeat(toxic, [-(-len(d) // _SEGMENT) for d in docs])
+        per_doc = [-(-len(d) // _SEGMENT) for d in docs]
+        bad, heavy = np.repeat(toxic, per_doc), np.repeat(weight, per_doc)
         # Segments without any known feature teach nothing but the rate of unknown words.
         keep = marked[seg].any(axis=1) | (np.arange(len(seg)) % 10 == 0)
-        seg, bad = seg[keep], bad[keep]
+        seg, bad, heavy = seg[keep], bad[keep], heavy[keep]
         real = seg >= 0
         tags = (marked[seg] & real & bad[:, None]).astype(float)
-        pairs = np.array([[((tags[:, :-1] == i) & (tags[:, 1:] == j) & real[:, 1:]).sum() for j in (0, 1)] for i in (0, 1)], float)
+        pairs = np.array([[heavy @ ((tags[:, :-1] == i) & (tags[:, 1:] == j) & real[:, 1:]).sum(axis=1) for j in (0, 1)] for i in (0, 1)], float)
         w, bias, follow = np.zeros(len(names)), -3.0, np.zeros((2, 2))
         speed = [np.full(len(names), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
         for _ in range(_FIT_STEPS):
             by_type = np.bincount(word, w[feature], len(types)) + bias
-            p, expected = _segment_marginals(by_type[seg], real, follow)
-            gap = np.where(real, tags - p, 0.0)
+            p, expected = _segment_marginals(by_type[seg], real, follow, heavy)
+            gap = np.where(real, tags - p, 0.0) * heavy[:, None]
             by_word = np.bincount(seg[real], gap[real], len(types))
             steps = (np.bincount(feature, by_word[word], len(names)) - 0.1 * w, gap.sum() - 0.1 * bias, pairs - expected - 0.1 * follow)
             speed = [s + g * g for s, g in zip(speed, steps)]  # Adagrad
@@ -201,16 +215,20 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
         x = np.column_stack([np.ones(len(n)), np.log(total + 0.01), np.log1p(n)])
         for _ in range(50):  # short Newton steps of a ridge logistic regression
             q = 1 / (1 + np.exp(-np.clip(x @ model.curve, -50, 50)))
-            step = np.linalg.solve((x * (q * (1 - q))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (toxic - q) - 0.1 * model.curve)
+            step = np.linalg.solve((x * (weight * q * (1 - q))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (weight * (toxic - q)) - 0.1 * model.curve)
             model.curve = model.curve + step / max(1.0, np.abs(step).max())
     return model
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Model learned from all rows labelled 0 or 1, or a sample of about ``sample_docs`` of them."""
+    """Model learned from all rows labelled 0 or 1, or a sample of about ``sample_docs`` of them.
+
+    The sample holds as many toxic as clean rows, if there are enough of both.
+    """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-    rows = bounded_sample(rows, sample_docs).toPandas()
-    return fit(rows.text.tolist(), rows.toxic.tolist())
+    sample, stands_for = balanced_sample(rows, "toxic", sample_docs)
+    sample = sample.toPandas()
+    return fit(sample.text.tolist(), sample.toxic.tolist(), stands_for.get(0, 1.0) / stands_for.get(1, 1.0))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
