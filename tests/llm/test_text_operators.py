@@ -204,6 +204,14 @@ def test_language(spark, docs, empty):
     assert language.identify(docs, model).count() == docs.count() and language.identify(empty, model).count() == 0
 
 
+def test_rare_language_is_learned_from_a_sample(spark):
+    # Made-up words; one text in 3,000 is in the rare language.
+    r = np.random.default_rng(7)
+    rows = [(" ".join(r.choice(["alma", "kapu", "hegy"], 8)), "aa") for _ in range(2999)] + [("strond fjell skog", "bb")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_docs=300)
+    assert model.nearest(["fjell skog", "hegy alma"])[0] == ["bb", "aa"]
+
+
 def test_warc(spark, scratch):
     page = "<p>" + "x" * 200 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(3, "u\r\nv", page), (1, None, page), (2, "w", page), (4, "s", "short"), (5, "s", "short"), (6, "n", None)]

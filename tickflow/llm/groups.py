@@ -77,9 +77,3 @@ def balanced_sample(df: DataFrame, key: str, rows: int, least: int = 100) -> tup
     shares = {k: min(1.0, level / n) for k, n in sizes.items()}
     sample = df if min(shares.values(), default=1.0) == 1 else df.sampleBy(key, shares, seed=1)
     return sample, {k: 1 / share for k, share in shares.items()}
-
-
-def bounded_sample(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
-    """All of ``df``, or a random sample of about ``rows`` rows where it has more."""
-    total = df.count()
-    return df if total <= rows else df.sample(rows / total, seed=seed).limit(rows + rows // 10)

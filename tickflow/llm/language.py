@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.groups import bounded_sample, with_results
+from tickflow.llm.groups import balanced_sample, with_results
 
 DIMENSIONS = 1 << 13
 CENTROIDS = 4
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 6000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _CHARS_AT_ONCE = 1 << 18
@@ -97,22 +97,25 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     """Model learned from the rows whose text and language are not null.
 
     Document frequencies cover all of them. Centroids are fitted to all rows, or to a
-    sample of about ``sample_docs`` where there are more.
+    sample of about ``sample_docs`` where there are more, which all languages share evenly.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     seen = rows.select("text").mapInPandas(_document_counts, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     found = dict(zip(seen.gram, seen.n))
     idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(i, 0) for i in range(DIMENSIONS)]))) + 1
-    sample = bounded_sample(rows, sample_docs).toPandas()
+    sample, stands_for = balanced_sample(rows, "lang", sample_docs)
+    sample = sample.toPandas()
     sample = sample[sample.text.map(lambda t: bool(_LETTER.search(t)))]
-    centroids, languages, cosines = [np.zeros((0, DIMENSIONS))], [], [np.ones(1)]
+    centroids, languages, cosines, weights = [np.zeros((0, DIMENSIONS))], [], [np.ones(1)], [np.ones(1)]
     for lang, texts in sample.groupby("lang").text:
         v = np.vstack([vectors([counts(t) for t in texts[at:at + 256]], idf) for at in range(0, len(texts), 256)])
         c = _centroids(v, CENTROIDS)
         centroids.append(c)
         languages += [lang] * len(c)
         cosines.append((v @ c.T).max(axis=1))
-    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, float(np.quantile(np.concatenate(cosines), 0.005)))
+        weights.append(np.full(len(v), stands_for[lang]))
+    reject_below = np.quantile(np.concatenate(cosines), 0.005, weights=np.concatenate(weights), method="inverted_cdf")
+    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, float(reject_below))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
