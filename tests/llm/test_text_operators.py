@@ -174,7 +174,9 @@ def test_rare_toxic_texts_are_all_learned_from(spark):
     r = np.random.default_rng(6)
     rows = [(" ".join(r.choice(["sun", "rain", "tree", "river", "stone"], 12)), 0) for _ in range(5940)]
     rows += [(f"{t} {'grobnik' if i % 2 else 'zulmask'}", 1) for i, (t, _) in enumerate(rows[:60])]
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), sample_docs=600)
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(rows)] + [(None, 1), (-5, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, sample_docs=600)
     texts = ["sun grobnik rain", "tree zulmask", "sun rain tree"]
     got = toxicity.score(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
     assert [x.score >= 0.5 for x in got] == [True, True, False]
@@ -199,8 +201,8 @@ def test_language(spark, docs, empty):
     r = np.random.default_rng(4)
     rows = [(" ".join(r.choice(w, 8)), lang) for lang, w in words.items() for _ in range(40)] + [(None, "aa"), ("x", None)]
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))
-    got = language.identify(spark.createDataFrame([("kapu hegy",), ("fjell!",), (None,), ("12 !",)], "text string"), model).collect()
-    assert [x.lang_pred for x in got] == ["aa", "bb", "und", "und"] and got[2].score == 0
+    got = language.identify(spark.createDataFrame([("kapu hegy",), ("fjell!",), (None,), ("12 !",), ("² ½ ①",)], "text string"), model).collect()
+    assert [x.lang_pred for x in got] == ["aa", "bb", "und", "und", "und"] and got[2].score == 0
     assert language.identify(docs, model).count() == docs.count() and language.identify(empty, model).count() == 0
 
 

@@ -8,11 +8,11 @@ further from it than almost all training texts is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ DIMENSIONS = 1 << 13
 CENTROIDS = 4
 SAMPLE_DOCS = 6000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _CHARS_AT_ONCE = 1 << 18
 
 

@@ -47,7 +47,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Model learned from the labelled documents that are not held out."""
-    return toxicity.train(documents.where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.train(documents.where(~held_out()), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ def near_links(fps: DataFrame, radius: int = 4) -> DataFrame:
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("_fp").bitwiseAND(F.lit(_signed(m))).alias("k"))
                                for i, m in enumerate(covering_masks(radius))]))
     buckets = fps.select("_fp", keys.alias("_b")).select("_b.t", "_b.k", "_fp")
-    crowded = buckets.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A table of its own, so that Spark can split the join where a bucket is crowded.
+    crowded = saved(buckets.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "crowded-buckets")
     parts = F.ceil(F.col("n") / CELL).cast("int")
     members = (buckets.join(crowded, ["t", "k"])
                .select("t", "k", "_fp", parts.alias("p"), F.pmod(F.xxhash64("_fp"), parts).cast("int").alias("s"))

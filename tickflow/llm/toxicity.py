@@ -220,15 +220,18 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int], clean_weight: float =
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Model learned from all rows labelled 0 or 1, or a sample of about ``sample_docs`` of them.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
+    """Model learned from all documents labelled 0 or 1, or a sample of about ``sample_docs`` of them.
 
-    The sample holds as many toxic as clean rows, if there are enough of both.
+    The sample holds as many toxic as clean rows, if there are enough of both. It is drawn
+    from ids and labels alone; then the chosen ids, few by definition, fetch their texts.
+    Documents without an id or a label are not learned from.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-    sample, stands_for = balanced_sample(rows, "toxic", sample_docs)
-    sample = sample.toPandas()
-    return fit(sample.text.tolist(), sample.toxic.tolist(), stands_for.get(0, 1.0) / stands_for.get(1, 1.0))
+    known = docs.select(id_col).join(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_toxic")), id_col)
+    sample, stands_for = balanced_sample(known, "_toxic", sample_docs)
+    chosen = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(sample.distinct()), id_col).toPandas()
+    return fit(chosen["_text"].tolist(), chosen["_toxic"].tolist(), stands_for.get(0, 1.0) / stands_for.get(1, 1.0))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
