@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontamination, exact_dedup, language, licenses, packing, simhash, token_archive, toxicity, warc
+from tickflow.llm import decontamination, exact_dedup, jaccard, language, licenses, packing, simhash, token_archive, toxicity, warc
 from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of documents that share at least 80 % of their five-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
