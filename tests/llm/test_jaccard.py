@@ -67,5 +67,5 @@ def test_tree_finds_every_pair_in_reach():
     sizes, parts = counts.sum(axis=1), r.integers(0, 600, 900)
     shared = np.minimum(counts[:, None], counts[None]).sum(axis=2)
     want = (shared * 180 >= (sizes[:, None] + sizes) * 80) & (parts[:, None] != parts)
-    query, point = jaccard.CountTree(counts, sizes, parts).search(counts, sizes, parts, 80)
+    query, point, _ = jaccard.CountTree(counts, sizes, parts).search(counts, sizes, parts, 80).astype(int)
     assert set(zip(query.tolist(), point.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(want)))) and len(query) == want.sum() > 1000
