@@ -244,9 +244,10 @@ def test_group_quartiles_split_into_value_ranges(spark):
     rng = random.Random(5)
     rows = [("hot", float(rng.randrange(2000))) for _ in range(3000)] + [("cold", float(v)) for v in (4, 1, 1, 9)]
     rows += [("mixed", rng.uniform(-1e6, 1e3)) for _ in range(400)]
+    rows += [("crowded", 1e9 + rng.random()) for _ in range(3000)] + [("crowded", v) for v in (-1e300, 1e300)]
     df = spark.createDataFrame(rows, "name string, total_volume double")
     split = {r.name: r for r in profile.group_quartiles(df).collect()}
-    for name in ("hot", "cold", "mixed"):
+    for name in ("hot", "cold", "mixed", "crowded"):
         vals = sorted(v for n, v in rows if n == name)
         for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
             pos = (len(vals) - 1) * p
@@ -289,6 +290,18 @@ def test_ordered_position_matches_row_number(spark):
     assert {(r.ts, r.partition, r.offset): r.position for r in got.collect()} == want
 
 
+def test_positions_of_a_crowded_moment_are_found_in_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(rank, "fresh_dir", lambda *_: f"{scratch}/rows")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these rows would fit one task
+    df = spark.range(20_000).select(F.timestamp_seconds(F.lit(60)).alias("at"), (F.col("id") % 7).alias("partition"), F.col("id").alias("offset"))
+    got = rank.ordered_position(df, ("at", "partition", "offset"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.offset for r in got.orderBy("position").limit(3).collect()] == [0, 7, 14]
+    assert got.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (1, 20_000, 20_000)
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/rows").groupBy(F.shiftright("_at", 33)).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 10_000
+
+
 def test_reservoir_sample_size_seed_and_partitioning(spark):
     df = spark.createDataFrame([(i,) for i in range(3)], "quote_id long")
     assert sample.reservoir_sample(df, k=10).count() == 3

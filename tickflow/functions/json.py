@@ -98,11 +98,14 @@ def json_array_elements(text: Column) -> Column:
     """ARRAY<VARIANT> of a JSON array text; null for anything that is not a JSON array.
 
     Each element is a VARIANT of its own, whose size limit then holds for elements and not
-    for the whole text. The array is parsed as a field of an object with a field behind
-    it, which is missing where the array is cut off or followed by other text.
+    for the whole text. The array is parsed as a field of an object with a field behind it,
+    whose name depends on the text. Only if the text is one whole array does the object have
+    exactly these two keys.
     """
-    whole = F.from_json(F.concat(F.lit('{"array":'), text, F.lit(',"whole":true}')), "array ARRAY<VARIANT>, whole BOOLEAN")
-    return F.when(whole["whole"], whole["array"])
+    last = F.xxhash64(text).cast("string")
+    json = F.concat(F.lit('{"array":'), text, F.lit(',"'), last, F.lit('":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(F.json_object_keys(json) == F.array(F.lit("array"), last), F.from_json(json, "array ARRAY<VARIANT>", strict)["array"])
 
 
 def element_json(el: Column) -> Column:

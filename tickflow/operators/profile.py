@@ -112,45 +112,59 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200, cut: f
 
 # Value ranges per unit of log(1 + |v|): a range is about 0.1% wide.
 _RANGES = 1024
+_QUARTERS = ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
+
+
+def _ranges_with_quartiles(vals: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    """Of the parts of each range ``by``, those that hold a wanted order statistic.
+
+    ``vals`` has values ``v`` with counts ``c``, the group's size ``n`` and the number ``_start`` of the
+    group's values below the range. Returns each part's ``_start``, ``_lo`` and ``_hi``.
+    """
+    parts = vals.groupBy(*by, part).agg(F.sum("c").alias("_n"), F.min("v").alias("_lo"), F.max("v").alias("_hi"),
+                                        F.first("n").alias("n"), F.first("_start").alias("_start"))
+    below = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_start", F.col("_start") + F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    wanted = F.lit(False)
+    for p, _ in _QUARTERS:
+        k = F.floor((F.col("n") - 1) * p)
+        wanted = wanted | ((F.col("_start") <= k + 1) & (k < F.col("_start") + F.col("_n")))
+    return parts.where(wanted).drop("_n")
 
 
 def group_quartiles(df: DataFrame, by: str = "name", col: str = "total_volume") -> DataFrame:
     """Per group: ``n, min, q1, median, q3, max`` with quantiles interpolated at ``(n-1)p``.
 
     Equal values are counted once with their multiplicity. The value alone gives its
-    range, of equal width on a log scale; ranges are counted per group, and only those
-    that hold a wanted order statistic are sorted.
+    range, of equal width on a log scale, and each range that holds a wanted order
+    statistic is divided again by its own span, so that crowded values are told apart too.
+    Only the parts with an order statistic are sorted.
     """
     v = F.col("v")
     # sign(v) * log(1 + |v|) increases with v.
     vals = (df.where(F.col(col).isNotNull() & ~F.isnan(col))
             .groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
             .withColumn("_b", F.floor(F.signum(v) * F.log1p(F.abs(v)) * _RANGES)))
-    ranges = vals.groupBy(by, "_b").agg(F.sum("c").alias("_n"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    group = Window.partitionBy(by)
-    below = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(by, "_b", "_n", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_start"),
-                           F.sum("_n").over(group).alias("n"), F.min("_lo").over(group).alias("min"), F.max("_hi").over(group).alias("max"))
-    quarters = ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
-    wanted = F.lit(False)
-    for p, _ in quarters:
-        k = F.floor((F.col("n") - 1) * p)
-        wanted = wanted | ((F.col("_start") <= k + 1) & (k < F.col("_start") + F.col("_n")))
-    w = Window.partitionBy(by, "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vals.join(ranges.where(wanted), on=[by, "_b"]).withColumn("_cum", F.col("_start") + F.sum("c").over(w))
+    sizes = vals.groupBy(by).agg(F.sum("c").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"))
+    ranges = _ranges_with_quartiles(vals.join(sizes, by).withColumn("_start", F.lit(0)), [by], "_b")
+    # Each value's place in the span of its range; a range of one value has no span.
+    inside = vals.join(ranges, [by, "_b"]).withColumn("_s", F.floor(F.coalesce(F.try_divide(v - F.col("_lo"), F.col("_hi") - F.col("_lo")), F.lit(0.0)) * _RANGES))
+    parts = _ranges_with_quartiles(inside, [by, "_b"], "_s").select(by, "_b", "_s", F.col("_start").alias("_before"))
+    w = Window.partitionBy(by, "_b", "_s").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.drop("n").join(parts, [by, "_b", "_s"]).withColumn("_cum", F.col("_before") + F.sum("c").over(w)).join(sizes, by)
 
     def order_stat(k):
         # The k-th smallest value (0-based): the first distinct value whose cumulative count passes k.
         return F.min(F.when(F.col("_cum") > k, F.col("v")))
 
     aggs = [F.first("n").alias("n"), F.first("min").alias("min"), F.first("max").alias("max")]
-    for p, name in quarters:
+    for p, name in _QUARTERS:
         pos = (F.col("n") - 1) * p
         aggs.append(order_stat(F.floor(pos)).alias(f"_{name}_lo"))
         aggs.append(order_stat(F.floor(pos) + 1).alias(f"_{name}_hi"))
     g = ranked.groupBy(by).agg(*aggs)
     out = [by, F.col("n").cast("bigint"), "min"]
-    for p, name in quarters:
+    for p, name in _QUARTERS:
         pos = (F.col("n") - 1) * p
         f = pos - F.floor(pos)
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")

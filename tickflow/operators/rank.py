@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import fresh_dir
+
 
 def _order(by: str, tie: Sequence[str]) -> list[Column]:
     return [F.col(by).desc()] + [F.col(c).asc() for c in tie]
@@ -39,17 +41,20 @@ def ranked_page(df: DataFrame, snapshot: Sequence[str], by: str = "market_cap",
 
 
 def ordered_position(df: DataFrame, order: Sequence[str], position: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in the global order of ``order`` (no gaps).
+    """Add the 1-based position of each row in the global order of ``order`` (nulls first, no gaps).
 
-    The first order column is a timestamp. Rows are counted per minute, the counts are
-    accumulated over the table of minutes, and each row's position is its minute's start
-    plus its rank inside the minute. Rows without a time come first. No step moves all
-    rows into one partition.
+    Rows are dealt to tasks by ranges of the whole order, which Spark cuts by sampled counts,
+    so a moment that holds most rows is spread like any other. The sorted ranges are
+    written once; a row's position is its place in its range behind all earlier ranges.
     """
-    data = df.withColumn("_minute", F.coalesce(F.floor(F.unix_micros(order[0]) / 60_000_000), F.lit(-(1 << 62))))
-    counts = data.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select("_minute", F.coalesce(before, F.lit(0)).alias("_start"))
-    rank = F.row_number().over(Window.partitionBy("_minute").orderBy(*[F.col(c).asc() for c in order]))
-    return (data.join(starts, on="_minute").withColumn(position, (F.col("_start") + rank).cast("bigint"))
-            .drop("_minute", "_start"))
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "ordered-rows")
+    # The number holds the range in its upper bits and the place in it in the lower 33.
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    ranges.write.parquet(path)
+    rows = spark.read.schema(ranges.schema).parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    counts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row per range, of which there are as many as shuffle partitions.
+    return rows.join(F.broadcast(starts), "_range").withColumn(position, F.col("_start") + place + 1).drop("_range", "_at", "_start")

@@ -24,6 +24,23 @@ def archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_objects")
 
 
+# Keys of live uploads that are sent to every task; beyond it, Spark joins by shuffling.
+_KEYS_SENT = 500_000
+
+
+def live_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``object_key, uploaded_at, content`` of each key's latest upload.
+
+    The latest upload is found from keys, times and places in the files alone. The places are
+    then sent to the tasks that read the contents, which therefore stay where they are read.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+    uploads = archive_objects(spark, data_dir).select("object_key", "uploaded_at", "content", place)
+    latest = uploads.groupBy("object_key").agg(F.max(F.struct("uploaded_at", "_place"))["_place"].alias("_place")).select("_place")
+    few = latest.limit(_KEYS_SENT + 1).count() <= _KEYS_SENT
+    return uploads.join(F.broadcast(latest) if few else latest, "_place", "left_semi").drop("_place")
+
+
 def explode_contents(objects: DataFrame, keep: tuple[str, ...], metrics: tuple[str, ...] = _METRICS) -> DataFrame:
     """One row per tick of each object's JSON array: ``keep``, pos, id, name and metrics.
 
@@ -95,12 +112,9 @@ LIVE_ARCHIVE_TICKS_SQL = _elements_sql(
 def live_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks a reader of the archive sees now: elements of each key's latest upload only.
 
-    ``max_by`` keeps one content per key in each task's partial aggregate, so copies and
-    older versions are dropped before the shuffle.
+    No content is shuffled: see :func:`live_uploads`.
     """
-    latest = archive_objects(spark, data_dir).groupBy("object_key").agg(
-        F.max_by("content", "uploaded_at").alias("content"))
-    return explode_contents(latest, keep=("object_key",), metrics=("market_cap",))
+    return explode_contents(live_uploads(spark, data_dir), keep=("object_key",), metrics=("market_cap",))
 
 
 _VALUES = (
@@ -148,9 +162,7 @@ def typed_ticks(objects: DataFrame) -> DataFrame:
 
 def typed_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live archive as a table of typed ticks, written once for every analysis to read."""
-    latest = archive_objects(spark, data_dir).groupBy("object_key").agg(
-        F.max("uploaded_at").alias("uploaded_at"), F.max_by("content", "uploaded_at").alias("content"))
-    ticks = typed_ticks(latest)
+    ticks = typed_ticks(live_uploads(spark, data_dir))
     path = fresh_dir(spark, "typed-ticks")
     ticks.write.parquet(path)
     return spark.read.schema(ticks.schema).parquet(path)

@@ -16,7 +16,7 @@ from tickflow.operators import aggregate, records
 from tickflow.session import fresh_dir
 from tickflow.sources import files
 from tickflow.sources.tables import table_path
-from tickflow.sources.topic import Topic, read_topic
+from tickflow.sources.topic import Topic, read_topic, with_fixed_end, without_repeats
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +29,13 @@ def table_topic(data_dir: str, name: str = "messages") -> Topic:
 
 
 def drained(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
-    """Every message of the topic from the earliest offset."""
-    return read_topic(spark, topic or table_topic(data_dir))
+    """Every message of the topic from the earliest offset, each once.
+
+    A live topic's end is fixed here, so that all scans of a job see the same messages. The
+    files of a table are listed once anyway.
+    """
+    topic = topic or table_topic(data_dir)
+    return without_repeats(read_topic(spark, with_fixed_end(spark, topic) if topic.is_kafka else topic))
 
 
 DECODE_MESSAGES_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "id", "name",

@@ -18,7 +18,7 @@ from tickflow.functions import json as J
 from tickflow.operators import records
 from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_table
-from tickflow.sources.topic import Topic, as_messages, read_topic, write_topic
+from tickflow.sources.topic import Topic, as_messages, header, read_topic, without_repeats, write_topic
 
 log = logging.getLogger(__name__)
 
@@ -105,11 +105,8 @@ def message_headers(df: DataFrame) -> DataFrame:
 
 
 def read_published(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Messages published by :func:`publish_polls`, with poll_id and pos from their headers."""
-    def header(name):
-        return F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string")
-
-    return read_topic(spark, topic).select(
+    """Messages published by :func:`publish_polls`, each once, with poll_id and pos from their headers."""
+    return without_repeats(read_topic(spark, topic)).select(
         header("poll_id").cast("bigint").alias("poll_id"), header("pos").cast("int").alias("pos"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 

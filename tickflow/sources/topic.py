@@ -8,7 +8,8 @@ timestampType``). Addresses and credentials are always the caller's options.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ class Topic:
 
     ``format="kafka"`` uses Spark's Kafka connector with ``options`` such as
     ``kafka.bootstrap.servers`` and ``subscribe``/``topic``. Any file format (for
-    example ``"parquet"``) reads or writes the files below ``path``.
+    example ``"parquet"``) reads or writes the files below ``path``. ``ends`` holds the first
+    offset behind each partition's part to read; without it, batch reads go to the end.
     """
 
     name: str = "market-ticks"
@@ -37,22 +39,63 @@ class Topic:
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     partitions: int = 6
+    ends: dict[int, int] | None = None
 
     @property
     def is_kafka(self) -> bool:
         return self.format == "kafka"
 
 
+def with_fixed_end(spark: SparkSession, topic: Topic) -> Topic:
+    """The topic as it ends now: whatever arrives later is not read, however often a job scans it.
+
+    One pass over partitions and offsets finds the ends; a topic that has them keeps them.
+    """
+    if topic.ends is not None:
+        return topic
+    found = read_topic(spark, topic).groupBy("partition").agg(F.max("offset").alias("last")).collect()
+    return replace(topic, ends={r["partition"]: r["last"] + 1 for r in found})
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Everything in the topic, from the earliest offset of every partition (batch)."""
+    """Everything in the topic (batch), from the earliest offset of every partition to its end."""
     accept_repeated_keys(spark)
     if topic.is_kafka:
-        reader = spark.read.format("kafka").option("startingOffsets", "earliest").option(
-            "endingOffsets", "latest"
-        ).option("includeHeaders", "true")
-        opts = {"subscribe": topic.name, **topic.options}
-        return reader.options(**opts).load()
-    return spark.read.format(topic.format).options(**topic.options).load(topic.path)
+        options = dict(topic.options)
+        name = options.pop("subscribe", topic.name)
+        # A partition that was empty when the ends were fixed is not read at all.
+        part = {"subscribe": name, "endingOffsets": "latest"} if not topic.ends else {
+            "assign": json.dumps({name: sorted(topic.ends)}), "endingOffsets": json.dumps({name: topic.ends})}
+        opts = {"startingOffsets": "earliest", "includeHeaders": "true", **part, **options}
+        found = spark.read.format("kafka").options(**opts).load()
+        return found if topic.ends is None or topic.ends else found.limit(0)
+    found = spark.read.format(topic.format).options(**topic.options).load(topic.path)
+    if topic.ends is None:
+        return found
+    inside = F.lit(False)
+    for partition, end in topic.ends.items():
+        inside = inside | ((F.col("partition") == partition) & (F.col("offset") < end))
+    return found.where(inside)
+
+
+def without_repeats(messages: DataFrame) -> DataFrame:
+    """One message of those that carry the same ``poll_id`` and ``pos`` headers.
+
+    A producer that fails while writing sends its batch again, and the broker keeps both.
+    Messages without these headers all stay.
+    """
+    if "headers" not in messages.columns:
+        return messages
+    poll, pos = header("poll_id"), header("pos")
+    # Messages that cannot repeat get a number of their own, so they are dealt evenly.
+    own = F.when(poll.isNull() | pos.isNull(), F.monotonically_increasing_id())
+    marked = messages.withColumn("_poll", poll).withColumn("_pos", pos).withColumn("_own", own)
+    return marked.dropDuplicates(["_poll", "_pos", "_own"]).drop("_poll", "_pos", "_own")
+
+
+def header(name: str) -> Column:
+    """Text of a message header; null if the message does not have it."""
+    return F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"].cast("string")
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
