@@ -275,6 +275,18 @@ def test_license_notices_inside_other_text(spark):
     assert [r.licenses[0].dice for r in got if r.licenses] == [1, 1, 1, 1]
 
 
+def test_one_notice_is_one_license(spark):
+    # Made-up files around public licence wordings.
+    full = licenses.all_templates()
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    files = {gpl.format(3): {"GPL-3.0"}, full["BSD-3-Clause"][-1]: {"BSD-3-Clause"}, full["BSD-2-Clause"][-1]: {"BSD-2-Clause"}, full["GPL-3.0"][-1]: {"GPL-3.0"},
+             full["LGPL-3.0"][-1]: {"LGPL-3.0"}, gpl.format(3) + "\n\nReleased under the MIT License.": {"GPL-3.0", "MIT"},
+             full["MIT"][-1] + "\n\n" + full["Apache-2.0"][-1]: {"MIT", "Apache-2.0"}}
+    got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in files], "text string")).collect()
+    assert [{m.license for m in r.licenses} for r in got] == list(files.values())
+
+
 def test_best_passage_equals_brute_force(spark):
     r = np.random.default_rng(5)
     template = "a b c d a b e f g"

@@ -123,7 +123,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
     """``docs`` with ``licenses``: ``(license, dice)`` of each licence found, best match first.
 
     A notice may stand anywhere in a text. Of several matches with one licence the best
-    counts; equal ones are ordered by name. Null texts and texts without a notice have an
+    counts; equal ones are ordered by name. Licences share much of their wording, so a further
+    licence is listed only if most of what sets it apart from the better matches is there too. Null texts and texts without a notice have an
     empty array. Repeated bigrams of a passage count once. Passages of many more words than
     their template, but few distinct bigrams, are found as lines, paragraphs or whole texts.
     """
@@ -141,12 +142,21 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
         def one(t: Column) -> Column:
             whole = F.transform(parts, lambda p: 2 * F.size(F.array_intersect(p, t["keys"])) / (F.size(p) + F.size(t["keys"])))
             dice = F.greatest(_best_passage(b, earlier, t, least, most), F.array_max(whole))
-            return F.struct((-dice).alias("d"), t["license"].alias("license"))
+            return F.struct((-dice).alias("d"), t["license"].alias("license"), t["keys"].alias("keys"))
         return F.array_sort(F.filter(F.transform(F.col(near), one), lambda m: m["d"] <= -min_dice))
-    none = F.array().cast("array<struct<d:double,license:string>>")
+    none = F.array().cast("array<struct<d:double,license:string,keys:array<bigint>>>")
     searched = F.when(F.size(near) > 0, _let(_earlier(b), lambda e: _let(parts, lambda p: matches(e, p)))).otherwise(none)
-    held = F.col(found)
-    names = F.array_distinct(F.transform(held, lambda m: m["license"]))
-    best = F.transform(names, lambda n: F.struct(n.alias("license"), F.abs(F.get(F.filter(held, lambda m: m["license"] == n), F.lit(0))["d"]).alias("dice")))
+
+    def add(held: Column, m: Column) -> Column:
+        """Adds a match to ``held (keys, licenses)`` unless better ones explain it."""
+        def judge(own: Column) -> Column:
+            again = F.exists(held["licenses"], lambda x: x["license"] == m["license"])
+            shown = (F.size(own) > 0) & (F.size(F.array_intersect(own, b)) >= least * F.size(own))
+            entry = F.array(F.struct(m["license"].alias("license"), F.abs(m["d"]).alias("dice")))
+            return F.struct(F.when(again | shown, F.array_union(held["keys"], m["keys"])).otherwise(held["keys"]).alias("keys"),
+                            F.when(shown & ~again, F.concat(held["licenses"], entry)).otherwise(held["licenses"]).alias("licenses"))
+        return _let(F.array_except(m["keys"], held["keys"]), judge)
+    start = F.struct(F.array().cast("array<bigint>").alias("keys"), F.array().cast("array<struct<license:string,dice:double>>").alias("licenses"))
+    best = F.aggregate(found, start, add, lambda held: held["licenses"])
     return (docs.withColumn(bigrams, _bigrams(text)).withColumn(near, close).withColumn(found, searched)
             .withColumn("licenses", best).drop(bigrams, near, found))
