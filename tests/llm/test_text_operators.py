@@ -143,6 +143,21 @@ def test_packing(docs, empty):
     assert packing.pack(empty, WORD_BPE, 0).count() == 0
 
 
+@pytest.mark.parametrize("longest", [60, 600, 2049])
+def test_patterns_serve_texts_of_any_length(longest):
+    lengths = np.random.default_rng(9).integers(5, longest, 20_000)
+    histogram = np.bincount(lengths, minlength=2049)
+    patterns, copies = packing._patterns(np.flatnonzero(histogram[:2048]), 2048)
+    assert ((patterns * copies).sum(axis=1) == 2048).all()
+    assert packing._fit(patterns, copies, histogram).sum() > lengths.sum() / 2048 / 2
+    placed = np.zeros(2049, int)
+    planned = packing.plan(histogram, 2048)
+    for parts, n in planned:
+        assert sum(parts) <= 2048
+        np.add.at(placed, list(parts), n)
+    assert (placed == histogram).all() and sum(n for _, n in planned) <= 1.02 * lengths.sum() / 2048 + 1
+
+
 def test_contamination(spark, docs, empty):
     bench = spark.createDataFrame([(1, "A b"), (2, "lorem ipsum dolor " * 6), (3, None), (4, "!"), (2, "a b")], "item_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in decontamination.contamination(docs, bench).collect()}

@@ -1,8 +1,8 @@
 """Packs token sequences of many lengths into few training sequences of a fixed size.
 
 The plan is made from the histogram of lengths alone, so its size depends on the
-sequence size and not on the corpus: patterns of two or three lengths that fill a
-sequence are fitted to the histogram by non-negative least squares, repeat counts are
+sequence size and not on the corpus: patterns of up to three lengths, or of one short
+length many times and another, that fill a sequence are fitted to the histogram by non-negative least squares, repeat counts are
 rounded down, and what remains is packed best-fit, longest first. Documents then look up
 their place by their rank among the documents of equal length.
 """
@@ -24,13 +24,16 @@ from tickflow.llm.groups import saved
 PAIRS_PER_LENGTH = 3
 TRIPLES_PER_LENGTH = 6
 FIT_STEPS = 1500
+# Numbers of copies tried for a short length: as many as fit, and up to two fewer.
+COPIES_TRIED = 3
 TEXTS_AT_ONCE = 256
 
 
-def _patterns(lengths: np.ndarray, size: int) -> np.ndarray:
-    """Patterns as rows of three lengths, 0 for none, that fill a sequence to the last token.
+def _patterns(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns that fill a sequence to the last token: rows of three lengths (0 for none), and how often each occurs.
 
-    For each length: the best partners, and for a spread of second lengths the best third.
+    For each length: the best partners, for a spread of second lengths the best third, and
+    for short lengths many copies with one length that fills the rest.
     """
     first = np.repeat(lengths, PAIRS_PER_LENGTH)
     near = np.searchsorted(lengths, size - first, side="right") - 1 - np.tile(np.arange(PAIRS_PER_LENGTH), len(lengths))
@@ -41,10 +44,17 @@ def _patterns(lengths: np.ndarray, size: int) -> np.ndarray:
     triples = np.column_stack([first, second, np.where(near >= 0, lengths[np.maximum(near, 0)], 0)])
     rows = np.vstack([pairs[pairs[:, 1] > 0], triples[triples[:, 2] > 0]])
     rows = rows[rows.sum(axis=1) == size]
-    return np.unique(np.sort(rows, axis=1)[:, ::-1], axis=0).reshape(-1, 3)
+    rows = np.unique(np.sort(rows, axis=1)[:, ::-1], axis=0).reshape(-1, 3)
+    short = np.repeat(lengths[lengths * 3 <= size], COPIES_TRIED)
+    copies = size // short - np.tile(np.arange(COPIES_TRIED), len(short) // COPIES_TRIED)
+    rest = size - short * copies
+    fits = (copies > 2) & np.isin(rest, np.r_[0, lengths]) & (rest != short)
+    many = np.column_stack([short, rest, np.zeros_like(short)])[fits]
+    times = np.column_stack([copies, np.ones_like(short), np.ones_like(short)])[fits]
+    return np.vstack([rows, many]), np.vstack([np.ones_like(rows), times])
 
 
-def _fit(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def _fit(patterns: np.ndarray, copies: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Repeat counts x >= 0 that minimise the squared gap between patterns and histogram.
 
     Projected gradient with momentum. Gaps weigh by length: long documents left over
@@ -54,10 +64,10 @@ def _fit(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     weight[0] = 0
 
     def gradient(x: np.ndarray) -> np.ndarray:
-        used = np.bincount(patterns.ravel(), np.repeat(x, 3), len(histogram))
-        return (weight * (used - histogram))[patterns].sum(axis=1)
+        used = np.bincount(patterns.ravel(), (x[:, None] * copies).ravel(), len(histogram))
+        return ((weight * (used - histogram))[patterns] * copies).sum(axis=1)
 
-    bound = 3 * np.max(weight * np.bincount(patterns.ravel(), minlength=len(histogram)))
+    bound = copies.sum(axis=1).max() * np.max(weight * np.bincount(patterns.ravel(), copies.ravel(), len(histogram)))
     x = y = np.zeros(len(patterns))
     for step in range(FIT_STEPS):
         new = np.maximum(0, y - gradient(y) / bound)
@@ -111,10 +121,10 @@ def plan(histogram: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     left[size] = left[0] = 0
     lengths = np.flatnonzero(left)
     if len(lengths):
-        patterns = _patterns(lengths, size)
-        fitted = _fit(patterns, left) if len(patterns) else np.zeros(0)
+        patterns, copies = _patterns(lengths, size)
+        fitted = _fit(patterns, copies, left) if len(patterns) else np.zeros(0)
         for i in np.argsort(-fitted, kind="stable"):
-            parts = patterns[i][patterns[i] > 0]
+            parts = np.repeat(patterns[i], copies[i] * (patterns[i] > 0))
             each, need = np.unique(parts, return_counts=True)
             n = min(int(fitted[i]), int((left[each] // need).min()))
             if n:
