@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import asof
+from tickflow.operators import asof, correlation
 from tickflow.plans import loading
 from tickflow.streaming import jobs
 
@@ -61,3 +63,25 @@ def test_late_messages_correct_bars_after_a_restart(spark, scratch):
         jobs.run(jobs.bars_stream(stream, f"{scratch}/bars", f"{scratch}/checkpoint"))
     got = sorted(tuple(r)[2:] for r in jobs.read_bars(spark, f"{scratch}/bars").collect())
     assert got == [(7.0, 7.0, 7.0, 7.0, 1), (9.0, 9.0, 2.0, 2.0, 3)]
+
+
+def test_nearest_series_equal_a_comparison_of_all(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK_KEYS", 4)
+    r = random.Random(8)
+    series = {f"c{i:02}": {d: r.gauss(0, 0.05) for d in range(30) if r.random() < 0.8} for i in range(12)}
+    series |= {"flat": dict.fromkeys(range(30), 0.01), "short": {d: r.random() for d in range(9)}, "twin b": {d: 3 * v for d, v in series["c00"].items()}, "twin a": series["c00"]}
+    start = dt.date(2026, 1, 1)
+    rows = [(c, start + dt.timedelta(d), v) for c, s in series.items() for d, v in s.items()]
+    got = {}
+    for x in correlation.most_correlated(spark.createDataFrame(rows, "coin string, day date, r double"), "coin", "day", "r", k=3).orderBy("key", "rank").collect():
+        got.setdefault(x.key, []).append((x["rank"], x.other, pytest.approx(x.correlation), x.n_days))
+    want = {}
+    for a in series:
+        found = []
+        for b in series:
+            days = sorted(series[a].keys() & series[b].keys())
+            if a != b and len(days) >= 10 and "flat" not in (a, b):
+                found.append((-round(np.corrcoef([series[a][d] for d in days], [series[b][d] for d in days])[0, 1], 12), b, len(days)))
+        if found:
+            want[a] = [(i, b, -c, n) for i, (c, b, n) in enumerate(sorted(found)[:3], 1)]
+    assert got == want and [x[1] for x in want["c00"][:2]] == ["twin a", "twin b"]

@@ -1,4 +1,4 @@
-"""Jobs over the course of prices: the price before a message, falls, and an index of large coins."""
+"""Jobs over the course of prices: the price before a message, falls, an index of large coins, and coins that move together."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import json as J
 from tickflow.functions.timefn import utc_day
-from tickflow.operators import asof, rank, records
+from tickflow.operators import asof, correlation, rank, records
 from tickflow.plans.consumer import drained
 from tickflow.plans.quotes import quotes
 from tickflow.sources.topic import Topic
@@ -109,3 +109,29 @@ def backtest_top10_index(spark: SparkSession, data_dir: str, coins: int = 10) ->
     # One row per day is left.
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return days.select("day", (100 * F.exp(F.coalesce(F.sum(F.log("growth")).over(before), F.lit(0.0)))).alias("index_value"), "n_coins", "n_new")
+
+
+COINS_MOVING_TOGETHER_SQL = f"""
+WITH closes AS (SELECT coin_id, CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day, LAST(current_price ORDER BY polled_at, quote_id) AS price
+                FROM quotes WHERE {_PRICED_SQL} GROUP BY ALL),
+r AS (SELECT n.coin_id, n.day, n.price / p.price - 1 AS r FROM closes n JOIN closes p ON p.coin_id = n.coin_id AND p.day = n.day - 1),
+pairs AS (SELECT a.coin_id, b.coin_id AS other_id, CORR(a.r, b.r) AS correlation, COUNT(*) AS n_days
+          FROM r a JOIN r b ON a.day = b.day AND a.coin_id <> b.coin_id GROUP BY ALL
+          HAVING COUNT(*) >= 10 AND MAX(a.r) - MIN(a.r) > 1e-12 AND MAX(b.r) - MIN(b.r) > 1e-12)
+SELECT coin_id, CAST(ROW_NUMBER() OVER (PARTITION BY coin_id ORDER BY ROUND(correlation, 12) DESC, other_id) AS INTEGER) AS rank, other_id, correlation, n_days
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def coins_moving_together(spark: SparkSession, data_dir: str, coins: int = 10) -> DataFrame:
+    """For each coin, the coins whose daily returns follow its own most closely.
+
+    Shows how well a portfolio is spread. A return needs a price on the day and on the
+    day before; two coins are compared if they share ten days with returns.
+    """
+    ticks = quotes(spark, data_dir).where(_PRICED).withColumn("day", utc_day(F.col("polled_at")))
+    closes = ticks.groupBy("coin_id", "day").agg(F.max_by("current_price", F.struct("polled_at", "quote_id")).alias("price"))
+    before = F.lag(F.struct("day", "price")).over(Window.partitionBy("coin_id").orderBy("day"))
+    returns = (closes.withColumn("before", before).where(F.col("before.day") == F.date_sub("day", 1))
+               .select("coin_id", "day", (F.col("price") / F.col("before.price") - 1).alias("return")))
+    return correlation.most_correlated(returns, "coin_id", "day", "return", k=coins).withColumnsRenamed({"key": "coin_id", "other": "other_id"})
