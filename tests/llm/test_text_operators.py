@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
 import os
+import re
 import zlib
 
 import numpy as np
@@ -238,6 +241,11 @@ def test_warc(spark, scratch):
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         1: ("response", None), 2: ("revisit", "1"), 3: ("revisit", "1"), 4: ("response", None), 5: ("response", None), 6: ("response", None)}
     assert got[1].payload == page and got[6].payload == "" and got[3].payload_bytes == len(page)
+    raw = "".join(gzip.open(f, "rt", newline="").read() for f in glob.glob(f"{scratch}/w/*.gz"))
+    heads = [dict(re.findall(r"([\w-]+): ([^\r]*)", head)) for head in re.findall(r"WARC/1.1\r\nArchive-Mark.*?\r\n\r\n", raw, re.S)]
+    ids = {h["Page-ID"]: h["WARC-Record-ID"] for h in heads}
+    assert len(set(ids.values())) == 6 and all(re.fullmatch(r"<urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}>", i) for i in ids.values())
+    assert {h["Page-ID"]: h.get("WARC-Refers-To") for h in heads} == {"1": None, "2": ids["1"], "3": ids["1"], "4": None, "5": None, "6": None}
     warc.write_warc(warc.resolve_revisits(pages.limit(0)), f"{scratch}/e")
     assert warc.read_warc(spark, f"{scratch}/e").count() == 0
 

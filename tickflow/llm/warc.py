@@ -46,19 +46,26 @@ def write_warc(records: DataFrame, path: str, id_col: str = "page_id", payload_c
     """Writes resolved pages as gzip-compressed WARC 1.1 files to the new folder ``path``.
 
     The first header of each record carries a mark that is new for every archive, so a
-    reader can cut the files at records whatever the payloads hold.
+    reader can cut the files at records whatever the payloads hold. The record id of a
+    response follows from that mark, its page and its payload, so a revisit record names
+    the original without a look at it; only rows that repeat both share a record id.
     """
-    line_breaks = r"[\r\n]+"
+    line_breaks, mark = r"[\r\n]+", uuid.uuid4().hex
+
+    def record_id(page: Column) -> Column:
+        digest = F.md5(F.concat_ws(" ", F.lit(mark), page.cast("string"), F.col("payload_digest")))
+        return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
     is_revisit = F.col("record_type") == "revisit"
     body = F.when(is_revisit, F.lit("")).otherwise(F.coalesce(F.col(payload_col), F.lit("")))
     record = F.concat(
-        F.lit(f"WARC/1.1\r\nArchive-Mark: {uuid.uuid4().hex}"), _header("WARC-Type", F.col("record_type")),
-        _header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
+        F.lit(f"WARC/1.1\r\nArchive-Mark: {mark}"), _header("WARC-Type", F.col("record_type")),
+        _header("WARC-Record-ID", F.when(is_revisit, F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).otherwise(record_id(F.col(id_col)))),
         _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.regexp_replace(F.col(url_col), line_breaks, " ")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         _header("Page-ID", F.col(id_col)), _header("Payload-Length", F.col("payload_bytes")),
-        _header("WARC-Profile", F.when(is_revisit, _PROFILE)), _header("WARC-Refers-To-Page", F.col("refers_to")),
+        _header("WARC-Profile", F.when(is_revisit, _PROFILE)),
+        _header("WARC-Refers-To", F.when(is_revisit, record_id(F.col("refers_to")))), _header("WARC-Refers-To-Page", F.col("refers_to")),
         F.lit("\r\nContent-Type: text/html"), _header("Content-Length", F.octet_length(body)), F.lit(_END), body)
     records.select(record.alias("value")).write.option("lineSep", _END).option("compression", "gzip").text(path)
 
