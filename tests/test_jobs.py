@@ -221,3 +221,11 @@ def test_streamed_scores_beat_the_mean(spark):
     scored = rows.where("market_cap is not null")
     error, mean = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("market_cap"), 2)), F.var_pop("market_cap")).first()
     assert error < mean and rows.select("partition", "offset").distinct().count() == rows.count() > 0
+
+
+def test_copies_are_equal_in_every_column(spark):
+    nan = float("nan")
+    rows = [(5, 1.0, None, "a", (None, 2.0)), (2, None, 1.0, "a", (None, 2.0)), (7, 1.0, None, "a", (2.0, None)), (9, 1.0, None, "a", (None, 2.0)),
+            (3, 0.0, nan, None, None), (4, -0.0, nan, None, None), (6, 0.0, nan, None, (None, None)), (8, 0.0, nan, "", None), (1, 0.0, nan, None, None)]
+    ticks = spark.createDataFrame(rows, "quote_id long, low double, high double, `a.b` string, roi struct<times: double, percentage: double>")
+    assert sorted(map(tuple, quotes.later_copies(ticks).collect())) == [(3, 1), (4, 1), (9, 5)]

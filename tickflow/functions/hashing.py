@@ -1,4 +1,4 @@
-"""Hash expressions: seeded uniforms, SHA-256 trailing zeros, Bloom bit positions.
+"""Hash expressions: seeded uniforms, hashes of whole rows, SHA-256 trailing zeros, Bloom bit positions.
 
 All are deterministic functions of their inputs, so results do not depend on how the
 data is partitioned, and a recomputed task after an executor loss draws the same values.
@@ -10,6 +10,7 @@ import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # 2 ** 52: the uniform uses the first 13 hex digits (52 bits) of the digest.
 _TWO_52 = 4503599627370496.0
@@ -35,6 +36,23 @@ def hash_uniform(seed: int | str, *cols: Column) -> Column:
     return (hash_bits52(seed, *cols).cast("double") + F.lit(0.5)) / F.lit(_TWO_52)
 
 
+def row_hash(schema: StructType) -> Column:
+    """128-bit hash of a row with the fields of ``schema``, as a struct of two BIGINTs.
+
+    Equal rows have equal hashes; nulls count as equal, as do both zeros. Among a million
+    million different rows two share a hash with a chance of about 1 in 10^15.
+    """
+    def parts(fields: StructType, path: str) -> list[Column]:
+        out = []
+        for f in fields:
+            column = F.col(f"{path}`{f.name}`")
+            # Hash functions pass over nulls, so a flag tells where they are.
+            out += [column.isNull(), *(parts(f.dataType, f"{path}`{f.name}`.") if isinstance(f.dataType, StructType) else [column])]
+        return out
+    values = parts(schema, "")
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
+
+
 def _chunk_trailing_zeros(chunk: Column) -> Column:
     # Trailing zero bits of a non-zero BIGINT: popcount of (x & -x) - 1.
     return F.bit_count((chunk.bitwiseAND(-chunk)) - F.lit(1))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickflow.functions.hashing import row_hash
 from tickflow.functions.timefn import utc_day
 from tickflow.operators import aggregate, rank, records, sample
 from tickflow.operators.noise import laplace_noise
@@ -197,23 +199,21 @@ SELECT quote_id, first_quote_id FROM g WHERE quote_id > first_quote_id
 """
 
 
-def redelivered_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-delivered ticks: rows equal to an earlier row in every column but ``quote_id``.
+def later_copies(ticks: DataFrame) -> DataFrame:
+    """``quote_id, first_quote_id`` of rows equal to one with a smaller id in every other column.
 
-    Rows are grouped on all other columns (nulls equal), the smallest id per group is
-    joined back on the same columns null-safely, and later rows are listed. Groups with
-    one row drop out before the join; a hot group of copies is split by adaptive skew
-    handling rather than sent to one task.
+    Rows are compared by a 128-bit hash, so only hashes and ids are shuffled, never the
+    columns. Hashes of a single row drop out before the join.
     """
-    q = quotes(spark, data_dir)
-    cols = [c for c in q.columns if c != "quote_id"]
-    firsts = (q.groupBy(*cols).agg(F.min("quote_id").alias("first_quote_id"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).drop("_n"))
-    a, b = q.alias("a"), firsts.alias("b")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]
-    joined = a.join(b, on=cond, how="inner")
-    return (joined.where(F.col("a.quote_id") > F.col("b.first_quote_id"))
-            .select(F.col("a.quote_id").alias("quote_id"), F.col("b.first_quote_id").alias("first_quote_id")))
+    others = StructType([f for f in ticks.schema if f.name != "quote_id"])
+    hashed = ticks.select("quote_id", row_hash(others).alias("row"))
+    firsts = hashed.groupBy("row").agg(F.min("quote_id").alias("first_quote_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return hashed.join(firsts, "row").where("quote_id > first_quote_id").select("quote_id", "first_quote_id")
+
+
+def redelivered_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered ticks: rows equal to an earlier row in every column but ``quote_id``."""
+    return later_copies(quotes(spark, data_dir))
 
 
 # --- exports and processed copies --------------------------------------------------------
