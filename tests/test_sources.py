@@ -100,7 +100,7 @@ def test_messages_published_twice_are_read_once(spark, scratch):
 
 def test_a_fixed_end_hides_later_messages(spark, scratch):
     messages = spark.read.parquet(f"{SMALL}/messages.parquet").select("key", "value", "partition", "offset")
-    early = messages.where("offset % 1000 < 500 and partition < 5").withColumn("offset", F.row_number().over(Window.partitionBy("partition").orderBy("offset")))
+    early = messages.where("offset % 1000 < 500 and partition < 5").withColumn("offset", F.row_number().over(Window.partitionBy("partition").orderBy("offset")).cast("bigint"))
     topic = Topic(format="parquet", path=f"{scratch}/topic")
     early.write.parquet(topic.path)
     fixed = with_fixed_end(spark, topic)
