@@ -90,3 +90,8 @@ def test_explain_jobs_on_the_archive(spark):
     lo, hi = train.agg(F.min("market_cap"), F.max("market_cap")).first()
     p = pred.agg(F.min("prediction"), F.max("prediction"), F.count("*")).first()
     assert lo <= p[0] and p[1] <= hi and p[2] == err.n_test
+
+
+def test_share_of_a_training_task_does_not_grow_with_the_table():
+    assert [model.partitions_for(n) for n in (0, 1, 400_000, 400_001)] == [8, 8, 8, 9]
+    assert all(n / model.partitions_for(n) <= 50_000 for n in (4_000_000, 24_000_000, 10**9))

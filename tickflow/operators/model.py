@@ -22,7 +22,14 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-ROWS_PER_PARTITION = 200_000
+# A task keeps every tree's weight and node for each of its rows, about 1.5 KB a row.
+ROWS_PER_PARTITION = 50_000
+LEAST_PARTITIONS = 8
+
+
+def partitions_for(rows: int) -> int:
+    """Partitions of ``rows`` training rows: no task's share grows with the table."""
+    return max(LEAST_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_cap", num_trees: int = 100,
@@ -37,8 +44,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_c
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
     train = train.select(*features, label)
-    partitions = 8 + train.count() // ROWS_PER_PARTITION
-    train = train.repartition(partitions, *features, label).sortWithinPartitions(*features, label)
+    train = train.repartition(partitions_for(train.count()), *features, label).sortWithinPartitions(*features, label)
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
