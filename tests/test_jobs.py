@@ -173,13 +173,17 @@ def test_scaled_pairs_are_true_scaled_pairs(spark):
     got = similarity.scaled_similarity_pairs(spark, SF001).collect()
     exact = sim_ops.radius_pairs(sim_ops.scaled(feats, similarity.FEATURES, similarity.SCALES),
                                  similarity.FEATURES).collect()
-    want = {(r.quote_id_a, r.quote_id_b) for r in exact}
-    have = {(r.quote_id_a, r.quote_id_b) for r in got}
-    assert have <= want and len(have) == len(got)
-    for r in got:
+    links, reached = {k: set() for k in pts}, {k: k for k in pts}
+    for r in exact:
         a, b = pts[r.quote_id_a], pts[r.quote_id_b]
         assert r.quote_id_a < r.quote_id_b and r.distance < 0.5
         assert r.distance == pytest.approx(math.hypot(a[0] - b[0], a[1] - b[1]), abs=1e-9)
+        links[r.quote_id_a].add(r.quote_id_b)
+        links[r.quote_id_b].add(r.quote_id_a)
+    while (further := {k: min([reached[k], *(reached[o] for o in links[k])]) for k in pts}) != reached:
+        reached = further
+    assert exact and len(got) == len(pts)
+    assert {r.quote_id: (r.n_links, r.component_id) for r in got} == {k: (len(links[k]), reached[k]) for k in pts}
 
 
 def test_explain_summary_ties_its_parts(spark):

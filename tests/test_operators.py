@@ -368,6 +368,19 @@ def test_radius_pairs_against_brute_force(spark):
     assert got == want
 
 
+def test_radius_links_against_brute_force(spark):
+    rng = random.Random(3)
+    pts = [(i, rng.uniform(0, 9), rng.uniform(0, 9)) for i in range(300)]
+    pts += [(300, 1.0, 1.0), (301, 1.0, 1.0), (302, 50.0, 1.0), (303, 50.5, 1.0), (304, -0.0, 0.0), (305, 0.0, 0.0)]
+    df = spark.createDataFrame([*pts, (306, 0.0, None)], "quote_id long, market_cap double, total_volume double")
+    got = {r.quote_id: (r.n_links, r.component_id) for r in similarity.radius_links(df, ("market_cap", "total_volume")).collect()}
+    near = {a: [b for b, *q in pts if math.dist(p, q) < 0.5] for a, *p in pts}
+    reached = {a: a for a in near}
+    while (further := {a: min(reached[b] for b in near[a]) for a in near}) != reached:
+        reached = further
+    assert got == {a: (len(near[a]) - 1, reached[a]) for a in near}
+
+
 def test_lsh_join_precision_and_identical_points(spark):
     pts = [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 0.5, 0.0), (4, 0.1, 0.0), (5, 9.0, 9.0)]
     df = spark.createDataFrame(pts, "quote_id long, market_cap double, total_volume double")
