@@ -95,3 +95,13 @@ def test_explain_jobs_on_the_archive(spark):
 def test_share_of_a_training_task_does_not_grow_with_the_table():
     assert [model.partitions_for(n) for n in (0, 1, 400_000, 400_001)] == [8, 8, 8, 9]
     assert all(n / model.partitions_for(n) <= 50_000 for n in (4_000_000, 24_000_000, 10**9))
+
+
+def test_a_tick_repeated_many_times_is_spread_over_the_training_tasks(spark):
+    # Made up: a coin nobody trades sends the same tick 300,500 times.
+    repeated = spark.range(300_500).select(F.lit(0.0).alias("a"), F.lit(5.0).alias("y"))
+    others = spark.range(200_000).select(F.col("id").cast("double").alias("a"), F.lit(7.0).alias("y"))
+    rows = model.deal_rows(repeated.union(others))
+    shares = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 11 and max(shares) < 50_000
+    assert rows.groupBy("y").agg(F.count("a"), F.countDistinct("a")).orderBy("y").collect() == [(5.0, 300_500, 1), (7.0, 200_000, 200_000)]

@@ -25,6 +25,8 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 # A task keeps every tree's weight and node for each of its rows, about 1.5 KB a row.
 ROWS_PER_PARTITION = 50_000
 LEAST_PARTITIONS = 8
+# Equal rows stay together up to this number.
+ROWS_PER_RUN = 1_000
 
 
 def partitions_for(rows: int) -> int:
@@ -32,6 +34,22 @@ def partitions_for(rows: int) -> int:
     return max(LEAST_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
 
 
+def deal_rows(train: DataFrame) -> DataFrame:
+    """The rows of ``train``, dealt and sorted by their values over ``partitions_for`` their number.
+
+    A tick that comes again and again, like that of a coin nobody trades, would fill one
+    partition. Equal rows are counted, and further runs of them go to the next partitions.
+    """
+    columns = train.columns
+    partitions = partitions_for(train.count())
+    runs = (train.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+            .select("*", F.explode(F.expr(f"sequence(0L, (_n - 1) div {ROWS_PER_RUN})")).alias("_run")))
+    place = F.pmod(F.hash(*columns).cast("long") + F.col("_run"), F.lit(partitions)).cast("int")
+    rows = F.least(F.col("_n") - F.col("_run") * ROWS_PER_RUN, F.lit(ROWS_PER_RUN)).cast("int")
+    dealt = runs.repartitionById(partitions, place).sortWithinPartitions(*columns)
+    return dealt.select(*columns, F.explode(F.array_repeat(F.lit(True), rows))).select(*columns)
+
+
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_cap", num_trees: int = 100,
                max_depth: int = 10, max_bins: int = 32, seed: int = 42) -> RandomForestRegressionModel:
     """Fit a regression forest of ``num_trees`` trees on ``train``.
@@ -43,8 +61,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "market_c
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    train = train.select(*features, label)
-    train = train.repartition(partitions_for(train.count()), *features, label).sortWithinPartitions(*features, label)
+    train = deal_rows(train.select(*features, label))
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                                numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
