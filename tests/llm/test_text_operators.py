@@ -7,12 +7,13 @@ import gzip
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.llm import (chat, decontamination, exact_dedup, language, licenses, packing, rans, simhash, token_archive,
+from tickflow.llm import (chat, decontamination, encoding, exact_dedup, language, licenses, packing, rans, simhash, token_archive,
                           toxicity, warc)
 from tickflow.llm.components import connected_components
 from tickflow.llm.encoding import TextEncoder
@@ -102,6 +103,25 @@ def test_piecewise_encoding_equals_whole_texts(path):
     assert encoder.encode(texts) == whole
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
+def test_new_words_are_merged_many_at_a_time(path, monkeypatch):
+    with open(path, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    monkeypatch.setattr(encoding, "_CACHED_PARTS", 500)
+    monkeypatch.setattr(encoding, "_CHARACTERS_AT_ONCE", 20_000)
+    calls = []
+    batch = encoder.merger.merger.encode_batch_fast
+    monkeypatch.setattr(encoder.merger, "merger", SimpleNamespace(encode_batch_fast=lambda texts, **kw: calls.extend(texts) or batch(texts, **kw)))
+    # Words made up for the test, so that hardly any repeats.
+    r = np.random.default_rng(3)
+    letters = np.array(list("etaoinshrdluéüß"))
+    words = ["".join(r.choice(letters, n)) for n in r.integers(1, 12, 9000)]
+    texts = [" ".join(w.title() + "?!" * (i % 3 == 0) for i, w in enumerate(words[at:at + 300])) for at in range(0, 9000, 300)]
+    assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(calls) < 50
+    assert len(encoder.parts) <= 500 and len(encoder.ends) == len(encoder.parts) + 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 700, 300_000])
 def test_rans_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.4, n) % 5000).astype(np.uint32)

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ FIT_STEPS = 1500
 # Numbers of copies tried for a short length: as many as fit, and up to two fewer.
 COPIES_TRIED = 3
 TEXTS_AT_ONCE = 256
+PIECES_AT_ONCE = 1000
 
 
 def _patterns(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,23 +162,36 @@ class Places:
         return self.sequence[at] + rank - self.rank[at], self.offset[at]
 
 
-def _cut(batches: Iterator[pd.DataFrame], size: int, tokenizer_json: str, end_id: int) -> Iterator[pd.DataFrame]:
+def _cut(batches: Iterator[pa.RecordBatch], size: int, tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Pieces of at most ``size`` ids, each numbered among the task's pieces of its length.
 
-    Texts are encoded a few hundred at a time, which bounds the memory of a task.
+    Texts leave the batch a few hundred at a time, and pieces are handed on as they come,
+    which bounds the memory of a task.
     """
     end = end_id.to_bytes(4, "little")
-    part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-    for batch in (b[at:at + TEXTS_AT_ONCE] for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
+    part, seen = TaskContext.get().partitionId(), [0] * (size + 1)
+    names = ["doc", "piece", "start", "length", "ids", "part", "nth"]
+    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+
+    for batch in batches:
+        docs, texts = batch.column("doc"), batch.column("text")
+        slices = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
         rows = []
-        for doc, ids in zip(batch.doc, encoder(tokenizer_json, "I").encode(batch.text)):
+        for doc, ids in zip(docs.to_pylist(), encoder(tokenizer_json, "I").each(chain.from_iterable(slices))):
             ids += end
             for piece, start in enumerate(range(0, len(ids) // 4, size)):
                 mine = ids[4 * start:4 * (start + size)]
                 n = len(mine) // 4
                 rows.append((doc, piece, start, n, mine, part, seen[n]))
                 seen[n] += 1
-        yield pd.DataFrame(rows, columns=["doc", "piece", "start", "length", "ids", "part", "nth"])
+                if len(rows) == PIECES_AT_ONCE:
+                    yield table(rows)
+                    rows = []
+        if rows:
+            yield table(rows)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 2048,
@@ -190,7 +206,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 2048,
     id_type = docs.schema[id_col].dataType.simpleString()
     tokenizer_json = read_tokenizer(tokenizer_path)
     texts = docs.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text"))
-    pieces = saved(texts.mapInPandas(
+    pieces = saved(texts.mapInArrow(
         lambda b: _cut(b, size, tokenizer_json, end_id), "doc string, piece int, start long, length long, ids binary, part int, nth long"), "pieces")
     counts = saved(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     # At most one row per length reaches the driver.
