@@ -24,6 +24,8 @@ from tickflow.llm.rans import Frequencies, block_size, decode_block, encode_bloc
 
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 22
+# Texts whose ids are counted in one go: a count takes as long as the vocabulary, however short the text.
+TEXTS_AT_ONCE = 256
 _RECORD = struct.Struct("<II")  # number of the file, entries of the document table
 # An entry: document id, whether it is null, whether the document goes on from the record before, ids here.
 _ENTRY = np.dtype([("doc", "<i8"), ("null", "u1"), ("more", "u1"), ("n", "<u4")])
@@ -32,8 +34,8 @@ _ENTRY = np.dtype([("doc", "<i8"), ("null", "u1"), ("more", "u1"), ("n", "<u4")]
 def _count_ids(batches: Iterator[pd.DataFrame], dtype: str) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.ids:
-            n = np.bincount(np.frombuffer(ids, dtype))
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            n = np.bincount(np.frombuffer(b"".join(batch.ids[at:at + TEXTS_AT_ONCE]), dtype))
             if len(n) > len(total):
                 total = np.pad(total, (0, len(n) - len(total)))
             total[:len(n)] += n
