@@ -122,6 +122,23 @@ def test_new_words_are_merged_many_at_a_time(path, monkeypatch):
     assert len(encoder.parts) <= 500 and len(encoder.ends) == len(encoder.parts) + 1
 
 
+def test_encoder_remembers_words_until_its_memory_is_full(monkeypatch):
+    with open(BYTE_BPE, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    encoder.encode(["x" * 1000])
+    assert len(encoder.parts) == 0
+    monkeypatch.setattr(encoding, "_CACHED_PARTS", 500)
+    merged = []
+    merge = encoder.merger.merge
+    monkeypatch.setattr(encoder.merger, "merge", lambda words: merged.extend(words) or merge(words))
+    # Words made up for the test.
+    words = [f" {a}{b}{c}" for a in "bdfgklmnpr" for b in "aeiou" for c in "bdfgklmnprstvwxz"]
+    first = encoder.encode(["".join(words[:300]), "".join(words[300:])])
+    assert len(encoder.parts) == 500 and merged == words
+    assert encoder.encode(["".join(words[:300]), "".join(words[300:])]) == first
+    assert merged == words + words[500:]
+
+
 @pytest.mark.parametrize("n", [0, 1, 700, 300_000])
 def test_rans_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.4, n) % 5000).astype(np.uint32)
